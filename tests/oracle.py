@@ -63,7 +63,8 @@ def compare(spark_df, sql: str, tables_dir: str, keys: list[str] | None = None,
     if set(spark_df.columns) != set(names):
         problems.append(f"columns differ: spark={spark_df.columns} sql={names}")
     if keys is None:
-        keys = cols
+        floats = {f.name for f in spark_df.schema.fields if f.dataType.typeName() in ("double", "float")}
+        keys = [c for c in cols if c not in floats]
 
     def index(rows):
         out = {}
