@@ -310,3 +310,65 @@ def approx_weekly_sellers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("merchant_id", rsd).alias("approx_sellers"),
         F.count(F.lit(1)).alias("row_count"),
     )
+
+
+def kpis_at(
+    keys: DataFrame,
+    financings: DataFrame,
+    applications: DataFrame,
+    sales: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Snapshot KPIs for many ``(partner_id, report_date)`` pairs in one pass.
+
+    Applications are pre-aggregated per partner and day before the range
+    condition ``applied_at <= report_date``; each first-arrival sales row is
+    offered to the eight report dates whose week holds it and kept by an
+    equi-join on (partner, report date).
+    """
+    from lendscope.operators.sales import first_arrival
+
+    keys = keys.select("partner_id", "report_date").distinct()
+    loans = financings.groupBy("partner_id").agg(
+        F.sum(F.when(F.col("status").isin(*LIVE_STATUSES), F.col("partner_revenue_share"))).cast(MONEY).alias(
+            "revenue_share"
+        ),
+        F.count_if(F.col("status") == ACTIVE).alias("active_merchants"),
+    )
+    daily_apps = applications.groupBy("partner_id", "applied_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") == APPROVED).alias("_ok")
+    )
+    apps = (
+        keys.join(daily_apps, "partner_id")
+        .filter(F.col("applied_at") <= F.col("report_date"))
+        .groupBy("partner_id", "report_date")
+        .agg(F.sum("_n").alias("_total"), F.sum("_ok").alias("_approved"))
+    )
+    lo = keys.select(F.min("report_date")).scalar()
+    hi = keys.select(F.max("report_date")).scalar()
+    window = sales.filter(
+        (F.col("sale_date") >= F.date_sub(lo, policy.week_days)) & (F.col("sale_date") <= hi)
+    )
+    rows = week_rows(first_arrival(window), financings).select("partner_id", "merchant_id", "sale_date", "gross_sales")
+    rows = rows.withColumn(
+        "report_date", F.explode(F.sequence(F.col("sale_date"), F.date_add(F.col("sale_date"), policy.week_days)))
+    ).join(keys, ["partner_id", "report_date"], "left_semi")
+    per_m = _merchant_week(rows, ["partner_id", "report_date"])
+    wk = per_m.groupBy("partner_id", "report_date").agg(
+        F.sum("_sales").cast(MONEY).alias("weekly_gross_sales"),
+        F.count_if(F.col("_positive_days") >= policy.every_day_min_days).alias("_consistent"),
+    )
+    out = keys.join(loans, "partner_id", "left").join(apps, ["partner_id", "report_date"], "left").join(
+        wk, ["partner_id", "report_date"], "left"
+    )
+    active = F.coalesce(F.col("active_merchants"), _zl())
+    total = F.coalesce(F.col("_total"), _zl())
+    return out.select(
+        "partner_id",
+        "report_date",
+        F.coalesce("revenue_share", _zm()).alias("revenue_share"),
+        approval_rate(F.coalesce(F.col("_approved"), _zl()), total).alias("approval_rate_pct"),
+        active.alias("active_merchants"),
+        F.coalesce("weekly_gross_sales", _zm()).alias("weekly_gross_sales"),
+        consistency_pct(F.coalesce(F.col("_consistent"), _zl()), active).alias("weekly_consistency_pct"),
+    )

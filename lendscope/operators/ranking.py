@@ -43,13 +43,42 @@ def top_k_within(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+# Largest group a single task ranks with a plain window; beyond it the group is
+# split across range partitions.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     rank_col: str,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """1-based position of every row within its group; the order must end with a unique key.
+
+    The size of the largest group is measured first (a map-side combined
+    count); when it fits one task the plain window is used, otherwise the
+    groups are split across range partitions as described above.
+    """
+    if group_cols:
+        heaviest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    else:
+        heaviest = df.count()
+    if (heaviest or 0) <= max_rows_per_task:
+        w = Window.partitionBy(*group_cols).orderBy(*_cols(order_cols))
+        return df.withColumn(rank_col, F.row_number().over(w))
+    return split_rank_within(df, group_cols, order_cols, rank_col)
+
+
+def split_rank_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    rank_col: str,
 ) -> DataFrame:
-    """1-based position of every row within its group; the order must end with a unique key."""
+    """``rank_within`` for groups too large for one task: range partitions,
+    positions within partitions, and per-(group, partition) offsets."""
     spark = df.sparkSession
     work_root(spark)
     ordering = _cols(group_cols) + _cols(order_cols)

@@ -10,10 +10,22 @@ from __future__ import annotations
 from importlib import resources
 
 
+_PACKAGES = ("lendscope.plans", "lendscope.streaming")
+
+
+def _files() -> dict[str, object]:
+    out = {}
+    for pkg in _PACKAGES:
+        folder = resources.files(pkg).joinpath("sql")
+        for p in folder.iterdir():
+            if p.name.endswith(".sql"):
+                out[p.name[:-4]] = p
+    return out
+
+
 def load(name: str) -> str:
-    return resources.files("lendscope.plans").joinpath("sql", f"{name}.sql").read_text()
+    return _files()[name].read_text()
 
 
 def available() -> list[str]:
-    folder = resources.files("lendscope.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(_files())
