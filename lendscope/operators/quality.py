@@ -216,6 +216,7 @@ def load_summary(tables: dict[str, DataFrame], as_of: dt.date, week_days: int =
     counts = reduce(DataFrame.unionByName, frames)
     start = as_of - dt.timedelta(days=week_days)
     sales = tables["daily_sales"].filter(F.col("sale_date").between(F.lit(start), F.lit(as_of)))
-    week = first_arrival(sales).agg(F.sum("gross_sales").cast(MONEY).alias("trailing_week_sales"))
-    week = week.select(F.lit("daily_sales").alias("table_name"), F.coalesce("trailing_week_sales", F.lit(0).cast(MONEY)).alias("trailing_week_sales"))
-    return counts.join(F.broadcast(week), "table_name", "left")
+    week = first_arrival(sales).select(F.coalesce(F.sum("gross_sales"), F.lit(0)).cast(MONEY)).scalar()
+    return counts.withColumn(
+        "trailing_week_sales", F.when(F.col("table_name") == "daily_sales", week).cast(MONEY)
+    )
