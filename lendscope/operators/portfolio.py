@@ -180,14 +180,18 @@ def top_by_pace(portfolio: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
-def class_shortlists(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def class_shortlists(
+    classified: DataFrame, policy: Policy = DEFAULT_POLICY, bound: DataFrame | None = None
+) -> DataFrame:
     """Every top loan, the ten best-paced neutral loans and the five
-    slowest-paying risk loans of each partner."""
+    slowest-paying risk loans of each partner.  ``bound`` (e.g. the loans'
+    ``partner_id``) bounds the size of a partner's top list."""
     top = rank_within(
         classified.filter(F.col("class") == TOP),
         ["partner_id", "class"],
         [F.col("repayment_pace").desc(), F.col("financing_id").asc()],
         "list_rank",
+        bound=bound,
     )
     neutral = top_k_within(
         classified.filter(F.col("class") == NEUTRAL),

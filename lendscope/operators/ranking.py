@@ -54,17 +54,23 @@ def rank_within(
     order_cols: Sequence[str | Column],
     rank_col: str,
     max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """1-based position of every row within its group; the order must end with a unique key.
 
     The size of the largest group is measured first (a map-side combined
     count); when it fits one task the plain window is used, otherwise the
-    groups are split across range partitions as described above.
+    groups are split across range partitions as described above.  ``bound``
+    is a cheaper table whose rows, grouped by all of its columns, give an upper
+    bound of each group's size (e.g. the loan table's ``partner_id`` for a
+    per-partner ranking of loans), so the check need not compute ``df`` twice.
     """
-    if group_cols:
-        heaviest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    sized = bound if bound is not None else df.select(*group_cols)
+    keys = sized.columns
+    if keys:
+        heaviest = sized.groupBy(*keys).count().agg(F.max("count")).first()[0]
     else:
-        heaviest = df.count()
+        heaviest = sized.count()
     if (heaviest or 0) <= max_rows_per_task:
         w = Window.partitionBy(*group_cols).orderBy(*_cols(order_cols))
         return df.withColumn(rank_col, F.row_number().over(w))

@@ -82,7 +82,7 @@ def portfolio_partition(spark: SparkSession, tables_dir: str, as_of=None, policy
 def class_shortlists(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All top loans, ten neutral and five risk loans per partner."""
     b = Book(spark, tables_dir, as_of, policy)
-    return pf.class_shortlists(b.classified, policy).select(
+    return pf.class_shortlists(b.classified, policy, bound=b.t.financings.select("partner_id")).select(
         "partner_id", "class", "list_rank", "financing_id", "merchant_id", "repayment_pace", "sales_uplift_pct"
     )
 
