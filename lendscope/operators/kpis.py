@@ -374,3 +374,23 @@ def kpis_at(
         F.coalesce("weekly_gross_sales", _zm()).alias("weekly_gross_sales"),
         consistency_pct(F.coalesce(F.col("_consistent"), _zl()), active).alias("weekly_consistency_pct"),
     )
+
+
+def partner_sales_trend(history: DataFrame) -> DataFrame:
+    """Week-over-week change of sellers and gross sales per partner, from the
+    weekly history (one row per partner and report date; the window holds at
+    most one row per history week)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("partner_id").orderBy("report_date")
+    prev_sales = F.lag("gross_sales").over(w)
+    prev_sellers = F.lag("selling_merchants").over(w)
+    return history.select(
+        "partner_id",
+        "report_date",
+        "selling_merchants",
+        "gross_sales",
+        (F.col("selling_merchants") - prev_sellers).alias("sellers_change"),
+        (F.col("gross_sales") - prev_sales).cast(MONEY).alias("gross_sales_change"),
+        ratio((F.col("gross_sales") - prev_sales) * 100, prev_sales, 1).alias("gross_sales_change_pct"),
+    )

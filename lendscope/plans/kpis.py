@@ -90,3 +90,9 @@ def approx_weekly_sellers(spark: SparkSession, tables_dir: str, as_of=None, poli
     """Approximate distinct sellers per partner and ISO week over all history."""
     b = Book(spark, tables_dir, as_of, policy)
     return k.approx_weekly_sellers(b.t.daily_sales)
+
+
+def partner_sales_trend(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Week-over-week change of each partner's sellers and gross sales over a year of report weeks."""
+    b = Book(spark, tables_dir, as_of, policy)
+    return k.partner_sales_trend(k.weekly_sales_history(b.t.partners, b.t.daily_sales, b.as_of, policy))

@@ -162,3 +162,21 @@ def test_weekly_history_rows_equal_single_date_runs(spark, sf001):
             for r in hist.filter(F.col("report_date") == F.lit(d)).collect()
         }
         assert got == want, d
+
+
+def test_sales_trend_is_the_difference_of_consecutive_weeks(spark, sf001):
+    from lendscope.plans.kpis import partner_sales_trend, weekly_sales_history
+
+    hist = {(r.partner_id, r.report_date): r for r in weekly_sales_history(spark, sf001).collect()}
+    for r in partner_sales_trend(spark, sf001).collect():
+        prev = hist.get((r.partner_id, r.report_date - dt.timedelta(days=7)))
+        if prev is None:
+            assert r.sellers_change is None and r.gross_sales_change is None
+            continue
+        assert r.sellers_change == r.selling_merchants - prev.selling_merchants
+        assert r.gross_sales_change == r.gross_sales - prev.gross_sales
+        if prev.gross_sales:
+            want = float(((r.gross_sales - prev.gross_sales) * 100 / prev.gross_sales).quantize(D("0.1"), "ROUND_HALF_UP"))
+            assert r.gross_sales_change_pct == want
+        else:
+            assert r.gross_sales_change_pct is None
