@@ -18,12 +18,21 @@ class Book:
     """The loan book of one folder as of one report date.
 
     Derived inputs are built lazily and once, so a job that needs the
-    portfolio twice plans it once.
+    portfolio twice plans it once.  ``partner_ids`` scopes every input to
+    those partners (a one-partner report equals that partner's slice of a
+    full run).
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        as_of=None,
+        policy: Policy = DEFAULT_POLICY,
+        partner_ids=None,
+    ):
         self.spark = spark
-        self.t = Tables(spark, tables_dir)
+        self.t = Tables(spark, tables_dir, tuple(partner_ids) if partner_ids is not None else None)
         self.as_of: dt.date = as_date(as_of)
         self.policy = policy
 

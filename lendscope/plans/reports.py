@@ -13,7 +13,8 @@ from lendscope.operators import reports as r
 from lendscope.operators.ranking import top_k_within
 from lendscope.plans.book import Book
 from lendscope.policy import DEFAULT_POLICY, Policy
-from lendscope.sources.snapshots import read_snapshot, write_snapshot
+from lendscope.session import new_run_dir
+from lendscope.sources.jsonio import read_json, write_json
 
 
 def _snapshot(b: Book) -> DataFrame:
@@ -70,8 +71,8 @@ def delivery_outbox(spark: SparkSession, tables_dir: str, as_of=None, policy: Po
 
 
 def partner_payload(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per-partner payload, written as JSON to one folder per partner; returns
-    the written payloads."""
+    """Per-partner payload, written as JSON to one folder per partner
+    (``partner=<id>``); returns the payloads read back from the JSON."""
     b = Book(spark, tables_dir, as_of, policy)
     payload = r.partner_payload(
         _snapshot(b),
@@ -81,8 +82,9 @@ def partner_payload(spark: SparkSession, tables_dir: str, as_of=None, policy: Po
         _digests(b),
         policy,
     )
-    path = write_snapshot(payload.withColumn("_partner", payload["partner_id"]), "partner_payloads", ["_partner"])
-    return read_snapshot(spark, path).drop("_partner")
+    path = new_run_dir(spark, "partner_payloads")
+    write_json(payload.withColumn("partner", payload["partner_id"]), path, ("partner",))
+    return read_json(spark, path, payload.schema)
 
 
 def conversation_context(

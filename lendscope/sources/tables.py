@@ -59,19 +59,35 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.parquet(stream_path(table_path(tables_dir, name)))
 
 
+def partner_scope(df: DataFrame, partner_ids) -> DataFrame:
+    """Rows of the given partners only; unknown ids simply match nothing.
+    Applied right after a scan, the filter is pushed into the Parquet reader."""
+    if partner_ids is None:
+        return df
+    return df.filter(F.col("partner_id").isin(list(partner_ids)))
+
+
 @dataclass
 class Tables:
-    """Lazy, typed access to the tables of one folder: ``Tables(spark, d).financings``."""
+    """Lazy, typed access to the tables of one folder: ``Tables(spark, d).financings``.
+
+    With ``partner_ids`` every table that carries ``partner_id`` is scoped to
+    those partners at the scan.
+    """
 
     spark: SparkSession
     tables_dir: str
+    partner_ids: tuple | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            df = read_table(self.spark, self.tables_dir, name)
+            if self.partner_ids is not None and "partner_id" in df.columns:
+                df = partner_scope(df, self.partner_ids)
+            self._cache[name] = df
         return self._cache[name]
 
 

@@ -180,3 +180,50 @@ def test_sales_trend_is_the_difference_of_consecutive_weeks(spark, sf001):
             assert r.gross_sales_change_pct == want
         else:
             assert r.gross_sales_change_pct is None
+
+
+def test_partner_scope_reaches_scan_and_equals_slice(spark, sf001):
+    from lendscope.plans.book import Book
+
+    full = Book(spark, sf001)
+    one = Book(spark, sf001, partner_ids=[1003])
+    plan = one.portfolio._jdf.queryExecution().executedPlan().toString()
+    assert "In(partner_id, [1003])" in plan or "EqualTo(partner_id,1003)" in plan
+    want = {r.financing_id: r for r in full.portfolio.filter("partner_id = 1003").collect()}
+    assert {r.financing_id: r for r in one.portfolio.collect()} == want
+
+
+def test_payload_json_round_trip(spark, sf0001):
+    from lendscope.plans.reports import partner_payload
+
+    out = partner_payload(spark, sf0001)
+    rows = out.collect()
+    assert len(rows) == spark.read.parquet(f"{sf0001}/partners.parquet").count()
+    again = {r.partner_id: r for r in out.collect()}
+    assert {r.partner_id: r for r in rows} == again
+    assert all(r.digest_excerpt.endswith("...") for r in rows)
+
+
+def test_missing_json_reads_empty(spark, tmp_path):
+    from lendscope.sources.jsonio import read_json, read_portfolio_json
+
+    assert read_json(spark, str(tmp_path / "absent"), schemas.CONVERSATIONS).count() == 0
+    assert read_portfolio_json(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_portfolio_json_document_imports_like_the_table(spark, sf0001, tmp_path):
+    from lendscope.sources import documents
+    from lendscope.sources.jsonio import read_portfolio_json
+
+    table = spark.read.schema(schemas.PORTFOLIO_IMPORTS).parquet(f"{sf0001}/portfolio_imports.parquet")
+    table.write.json(str(tmp_path / "lines"))
+    # one uploaded document per file, as partners send them
+    for (import_id,) in table.select("import_id").collect():
+        table.filter(F.col("import_id") == import_id).coalesce(1).write.json(str(tmp_path / "docs" / str(import_id)))
+    want = {r.merchant_id: r for r in documents.winning_records(table).collect()}
+    assert len(want) > 0
+    for docs in (
+        read_portfolio_json(spark, str(tmp_path / "docs" / "*")),
+        read_portfolio_json(spark, str(tmp_path / "lines"), multi_line=False),
+    ):
+        assert {r.merchant_id: r for r in documents.winning_records(docs).collect()} == want
