@@ -38,8 +38,13 @@ def week_start(as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> dt.date:
     return as_of - dt.timedelta(days=policy.week_days)
 
 
+def live_financings(financings: DataFrame) -> DataFrame:
+    """Loans that count as live: status exactly ACTIVE or PAID."""
+    return financings.filter(F.col("status").isin(*LIVE_STATUSES))
+
+
 def revenue_share_total(partners: DataFrame, financings: DataFrame) -> DataFrame:
-    live = financings.filter(F.col("status").isin(*LIVE_STATUSES))
+    live = live_financings(financings)
     agg = live.groupBy("partner_id").agg(
         F.count(F.lit(1)).alias("live_loans"),
         F.sum("partner_revenue_share").cast(MONEY).alias("revenue_share"),
@@ -102,7 +107,7 @@ def top_denial_reasons(applications: DataFrame, as_of: dt.date, policy: Policy =
 
 def week_rows(ledger_week: DataFrame, financings: DataFrame) -> DataFrame:
     """Week's ledger rows whose loan is live (a semi join on the loan id)."""
-    live = financings.filter(F.col("status").isin(*LIVE_STATUSES)).select("financing_id")
+    live = live_financings(financings).select("financing_id")
     return ledger_week.join(live, "financing_id", "left_semi")
 
 
@@ -214,7 +219,7 @@ def weekly_performance(
         F.count(F.lit(1)).alias("days_with_sales"),
         F.first("merchant_name").alias("merchant_name"),
     )
-    live = financings.filter(F.col("status").isin(*LIVE_STATUSES))
+    live = live_financings(financings)
     latest = live.groupBy("merchant_id").agg(
         F.max_by(
             F.struct(
