@@ -2,8 +2,8 @@
 
 ``collections`` lands some events twice, identical in every column; those
 count once.  One loan can carry a tenth of all events, so everything here is
-an aggregation that Spark combines map-side per loan and day, and joins to the
-loan tables are equi-joins that AQE's skew handling can split.
+an aggregation that Spark combines map-side per loan and day, and joins of
+events to the loan tables are salted for hot loans (``operators.skew``).
 
 The warehouse stores the repayment rate in percent; an event without reported
 sales (GMV) is estimated as repayment / (rate / 100).
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import utc_date, utc_day_start
 from lendscope.operators.ranking import rank_within
+from lendscope.operators.skew import salted_join
 from lendscope.policy import DEFAULT_POLICY, LIVE_STATUSES, Policy
 from lendscope.schemas import MONEY
 
@@ -49,7 +50,7 @@ def effective_gmv_expr() -> Column:
 
 def with_rate(events: DataFrame, wh_financings: DataFrame, how: str = "left") -> DataFrame:
     loans = wh_financings.select("financing_id", F.col("repayment_rate_pct").alias("rate_pct"))
-    return events.join(loans, "financing_id", how)
+    return salted_join(events, loans, "financing_id", how)
 
 
 def effective_gmv(collections: DataFrame, wh_financings: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def gmv_post_windows(events: DataFrame, wh_financings: DataFrame, policy: Policy
     loans = wh_financings.select(
         "financing_id", "partner_id", F.col("repayment_rate_pct").alias("rate_pct"), F.col("created_at").alias("_start")
     )
-    post = events.join(loans, "financing_id").filter(F.col("collected_at") >= F.col("_start"))
+    post = salted_join(events, loans, "financing_id").filter(F.col("collected_at") >= F.col("_start"))
     eff = effective_gmv_expr()
 
     def within(days: int) -> Column:
@@ -93,7 +94,7 @@ def repayment_health(events: DataFrame, wh_financings: DataFrame, policy: Policy
             F.col("total_repayment_amount").cast("decimal(24,6)"), F.nullif(F.col("expected_weeks"), F.lit(0))
         ).alias("_inst"),
     )
-    ev = events.join(loans, "financing_id")
+    ev = salted_join(events, loans, "financing_id")
     amount = F.col("repayment_amount")
     healthy = amount >= F.lit(policy.healthy_payment_share).cast("decimal(4,2)") * F.col("_inst")
     day = utc_date(F.col("collected_at"))

@@ -44,3 +44,18 @@ def test_top_k_within(spark):
     got = top_k_within(df, ["g"], [F.col("v").desc(), F.col("key").asc()], "rk", 3)
     assert got.filter("g = 1").count() == 3
     assert got.groupBy("g").count().agg(F.max("count")).first()[0] == 3
+
+
+def test_salted_join_equals_plain_join(spark):
+    from lendscope.operators.skew import salted_join
+
+    # one hot key with most of the facts, a few cold keys, one key without a match
+    facts = spark.createDataFrame(
+        [("hot", i, float(i)) for i in range(2000)] + [(f"k{i}", i, 1.0) for i in range(50)] + [("none", 1, 2.0)],
+        "k string, n int, v double",
+    )
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"D{i}") for i in range(50)], "k string, label string")
+    for how in ("inner", "left"):
+        want = sorted(facts.join(dim, "k", how).collect())
+        got = sorted(salted_join(facts, dim, "k", how, hot_rows=100, salts=8).collect())
+        assert got == want, how
