@@ -50,10 +50,14 @@ def lookalike_leads(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Best-scored profiled merchants per partner that never applied or borrowed."""
-    applied = applications.select(F.col("merchant_id").alias("external_merchant_id")).filter(
-        F.col("external_merchant_id").isNotNull()
+    # distinct ids first: a placeholder id repeated on many applications would
+    # otherwise pile onto one join task
+    applied = (
+        applications.select(F.col("merchant_id").alias("external_merchant_id"))
+        .filter(F.col("external_merchant_id").isNotNull())
+        .distinct()
     )
-    borrowed = financings.select(F.col("merchant_id").alias("external_merchant_id"))
+    borrowed = financings.select(F.col("merchant_id").alias("external_merchant_id")).distinct()
     cands = (
         distinct_profiles(profiles)
         .join(applied, "external_merchant_id", "left_anti")

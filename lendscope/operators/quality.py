@@ -23,8 +23,13 @@ def _dup_excess(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _orphans(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
+def _orphans(df: DataFrame, col: str, ref: DataFrame, ref_col: str, small_ref: bool = False) -> DataFrame:
+    """Rows whose value matches no key of ``ref``.  ``small_ref`` marks a
+    partner-grained reference, broadcast so a partner holding a large share of
+    the rows is not sent to one task."""
     keys = ref.select(F.col(ref_col).alias(col)).distinct()
+    if small_ref:
+        keys = F.broadcast(keys)
     return df.join(keys, col, "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -38,15 +43,15 @@ def constraint_violations(
     """One row per declared rule with the number of violating rows (zeros kept)."""
     checks = [
         ("merchants", "duplicate_key", _dup_excess(merchants, ["merchant_id"])),
-        ("merchants", "orphan_partner", _orphans(merchants, "partner_id", partners, "partner_id")),
+        ("merchants", "orphan_partner", _orphans(merchants, "partner_id", partners, "partner_id", True)),
         ("financings", "duplicate_key", _dup_excess(financings, ["financing_id"])),
         ("financings", "orphan_merchant", _orphans(financings, "merchant_id", merchants, "merchant_id")),
-        ("financings", "orphan_partner", _orphans(financings, "partner_id", partners, "partner_id")),
+        ("financings", "orphan_partner", _orphans(financings, "partner_id", partners, "partner_id", True)),
         ("daily_sales", "duplicate_key", _dup_excess(sales, ["merchant_id", "sale_date"])),
         ("daily_sales", "orphan_financing", _orphans(sales, "financing_id", financings, "financing_id")),
         ("daily_sales", "orphan_merchant", _orphans(sales, "merchant_id", merchants, "merchant_id")),
         ("daily_sales", "null_created_at", sales.agg(F.count_if(F.col("created_at").isNull()).alias("n"))),
-        ("credit_applications", "orphan_partner", _orphans(applications, "partner_id", partners, "partner_id")),
+        ("credit_applications", "orphan_partner", _orphans(applications, "partner_id", partners, "partner_id", True)),
         ("credit_applications", "null_merchant", applications.agg(F.count_if(F.col("merchant_id").isNull()).alias("n"))),
     ]
     frames = [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), F.col("n").cast("bigint")) for t, r, df in checks]
