@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import utc_date, utc_day_start
 from lendscope.operators.ranking import rank_within
-from lendscope.operators.skew import salted_join
+from lendscope.operators.skew import hot_keys, salted_join
 from lendscope.policy import DEFAULT_POLICY, LIVE_STATUSES, Policy
 from lendscope.schemas import MONEY
 
@@ -48,13 +48,15 @@ def effective_gmv_expr() -> Column:
     return F.coalesce(F.col("gmv_reported"), estimated).cast("double")
 
 
-def with_rate(events: DataFrame, wh_financings: DataFrame, how: str = "left") -> DataFrame:
+def with_rate(
+    events: DataFrame, wh_financings: DataFrame, how: str = "left", hot: DataFrame | None = None
+) -> DataFrame:
     loans = wh_financings.select("financing_id", F.col("repayment_rate_pct").alias("rate_pct"))
-    return salted_join(events, loans, "financing_id", how)
+    return salted_join(events, loans, "financing_id", how, hot=hot)
 
 
-def effective_gmv(collections: DataFrame, wh_financings: DataFrame) -> DataFrame:
-    ev = with_rate(distinct_events(collections), wh_financings)
+def effective_gmv(collections: DataFrame, wh_financings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    ev = with_rate(distinct_events(collections), wh_financings, hot=hot)
     eff = effective_gmv_expr()
     return ev.select(
         *COLLECTION_COLUMNS[:3],
@@ -65,40 +67,52 @@ def effective_gmv(collections: DataFrame, wh_financings: DataFrame) -> DataFrame
     )
 
 
-def gmv_post_windows(events: DataFrame, wh_financings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per loan: effective GMV in the first 30 and 90 days after disbursement,
-    active days and whether any event carried reported GMV."""
-    loans = wh_financings.select(
-        "financing_id", "partner_id", F.col("repayment_rate_pct").alias("rate_pct"), F.col("created_at").alias("_start")
-    )
-    post = salted_join(events, loans, "financing_id").filter(F.col("collected_at") >= F.col("_start"))
-    eff = effective_gmv_expr()
-
-    def within(days: int) -> Column:
-        return F.sum(F.when(F.col("collected_at") <= F.col("_start") + F.make_dt_interval(F.lit(days)), eff))
+def hot_loans(collections: DataFrame) -> DataFrame:
+    """Loans with more raw events than one task should take, counted on the
+    loan id column alone (an upper bound of their distinct events)."""
+    return hot_keys(collections.select("financing_id"), "financing_id")
 
-    return post.groupBy("financing_id", "partner_id").agg(
-        within(30).alias("gmv_30d"),
-        within(90).alias("gmv_90d"),
-        F.count_distinct(utc_date(F.col("collected_at"))).alias("active_days"),
-        F.bool_or(F.col("gmv_reported").isNotNull()).alias("has_direct_gmv"),
-    )
 
-
-def repayment_health(events: DataFrame, wh_financings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per loan: events, mean attainment of the weekly instalment, consistency
-    band and the last ISO week (and date) with a healthy payment."""
+def loan_event_stats(
+    events: DataFrame,
+    wh_financings: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """One pass over a loan's distinct events for both the post-credit GMV
+    windows and the repayment health.
+
+    Windows use events at or after disbursement (``created_at``): effective
+    GMV within 30 and 90 days, active UTC days, any reported GMV.  Health uses
+    all events: count, mean attainment of the weekly instalment, sample
+    standard deviation over mean, and the last ISO week and date with a
+    payment of at least 90% of the instalment.
+    """
     loans = wh_financings.select(
         "financing_id",
+        "partner_id",
+        F.col("repayment_rate_pct").alias("rate_pct"),
+        F.col("created_at").alias("_start"),
         F.try_divide(
             F.col("total_repayment_amount").cast("decimal(24,6)"), F.nullif(F.col("expected_weeks"), F.lit(0))
         ).alias("_inst"),
     )
-    ev = salted_join(events, loans, "financing_id")
+    ev = salted_join(events, loans, "financing_id", hot=hot)
+    post = F.col("collected_at") >= F.col("_start")
+    eff = effective_gmv_expr()
+    day = utc_date(F.col("collected_at"))
     amount = F.col("repayment_amount")
     healthy = amount >= F.lit(policy.healthy_payment_share).cast("decimal(4,2)") * F.col("_inst")
-    day = utc_date(F.col("collected_at"))
-    agg = ev.groupBy("financing_id").agg(
+
+    def within(days: int) -> Column:
+        return F.sum(F.when(post & (F.col("collected_at") <= F.col("_start") + F.make_dt_interval(F.lit(days))), eff))
+
+    agg = ev.groupBy("financing_id", "partner_id").agg(
+        F.count_if(post).alias("post_events"),
+        within(policy.first_window_days).alias("gmv_30d"),
+        within(90).alias("gmv_90d"),
+        F.count_distinct(F.when(post, day)).alias("active_days"),
+        F.bool_or(post & F.col("gmv_reported").isNotNull()).alias("has_direct_gmv"),
         F.count(F.lit(1)).alias("events"),
         F.avg(F.try_divide(amount.cast("double"), F.col("_inst").cast("double")) * 100).alias("attainment_pct"),
         F.stddev_samp(amount.cast("double")).alias("_sd"),
@@ -115,6 +129,28 @@ def repayment_health(events: DataFrame, wh_financings: DataFrame, policy: Policy
     return agg.withColumn("consistency", band).drop("_sd", "_mean")
 
 
+def gmv_post_windows(
+    events: DataFrame, wh_financings: DataFrame, policy: Policy = DEFAULT_POLICY, hot: DataFrame | None = None
+) -> DataFrame:
+    """Per loan with events at or after disbursement: effective GMV in the
+    first 30 and 90 days, active days and whether any event carried reported GMV."""
+    stats = loan_event_stats(events, wh_financings, policy, hot)
+    return stats.filter(F.col("post_events") > 0).select(
+        "financing_id", "partner_id", "gmv_30d", "gmv_90d", "active_days", "has_direct_gmv"
+    )
+
+
+def repayment_health(
+    events: DataFrame, wh_financings: DataFrame, policy: Policy = DEFAULT_POLICY, hot: DataFrame | None = None
+) -> DataFrame:
+    """Per loan with events: events, mean attainment of the weekly instalment,
+    consistency band and the last ISO week (and date) with a healthy payment."""
+    stats = loan_event_stats(events, wh_financings, policy, hot)
+    return stats.select(
+        "financing_id", "events", "attainment_pct", "consistency", "last_healthy_week", "last_healthy_date"
+    )
+
+
 def latest_partner_rate(partner_config: DataFrame) -> DataFrame:
     """Configured rate per partner: the latest ``updated_at``, ties to the higher rate."""
     return partner_config.groupBy("partner_id").agg(
@@ -180,11 +216,9 @@ def merchant_signals(
     from lendscope.operators.leads import distinct_profiles
 
     loans = recent_live_loans(wh_financings, as_of, policy)
-    events = distinct_events(events_until(collections, as_of)).join(
-        loans.select("financing_id"), "financing_id", "left_semi"
-    )
-    windows = gmv_post_windows(events, loans, policy).drop("partner_id")
-    health = repayment_health(events, loans, policy)
+    raw = events_until(collections, as_of)
+    events = distinct_events(raw)
+    stats = loan_event_stats(events, loans, policy, hot=hot_loans(raw)).filter(F.col("post_events") > 0)
     revenue = partner_revenue(loans, partner_config).select("financing_id", "partner_revenue")
     p = distinct_profiles(profiles).select(
         "partner_id",
@@ -197,8 +231,7 @@ def merchant_signals(
     j = (
         loans.select("financing_id", "partner_id", "external_merchant_id", "disbursed_amount")
         .join(p, ["partner_id", "external_merchant_id"])
-        .join(windows, "financing_id")
-        .join(health, "financing_id")
+        .join(stats.drop("partner_id"), "financing_id")
         .join(revenue, "financing_id")
     )
     g90 = F.col("gmv_post_90d")

@@ -29,10 +29,13 @@ def salted_join(
     how: str = "inner",
     hot_rows: int = HOT_ROWS,
     salts: int = SALTS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dim, key, how)`` with hot keys spread over ``salts`` tasks.
-    ``dim`` must hold at most one row per key; ``how`` is inner or left."""
-    hot = F.broadcast(hot_keys(facts, key, hot_rows))
+    ``dim`` must hold at most one row per key; ``how`` is inner or left.
+    ``hot`` may be given (from ``hot_keys`` over a cheaper superset of the
+    facts, e.g. the raw table before deduplication) to avoid counting twice."""
+    hot = F.broadcast(hot if hot is not None else hot_keys(facts, key, hot_rows))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
     f = facts.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")

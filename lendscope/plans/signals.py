@@ -12,20 +12,21 @@ from lendscope.policy import DEFAULT_POLICY, Policy
 def effective_gmv(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sales behind each distinct collection event, reported or estimated."""
     b = Book(spark, tables_dir, as_of, policy)
-    return s.effective_gmv(b.t.collections, b.t.wh_financings)
+    return s.effective_gmv(b.t.collections, b.t.wh_financings, hot=s.hot_loans(b.t.collections))
 
 
 def gmv_post_windows(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Effective GMV in the first 30 and 90 days of each warehouse loan."""
     b = Book(spark, tables_dir, as_of, policy)
-    return s.gmv_post_windows(s.distinct_events(b.t.collections), b.t.wh_financings, policy)
+    c = b.t.collections
+    return s.gmv_post_windows(s.distinct_events(c), b.t.wh_financings, policy, hot=s.hot_loans(c))
 
 
 def loan_repayment_health(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Attainment, consistency band and last healthy week per warehouse loan."""
     b = Book(spark, tables_dir, as_of, policy)
-    h = s.repayment_health(s.distinct_events(b.t.collections), b.t.wh_financings, policy)
-    return h.select("financing_id", "events", "attainment_pct", "consistency", "last_healthy_week", "last_healthy_date")
+    c = b.t.collections
+    return s.repayment_health(s.distinct_events(c), b.t.wh_financings, policy, hot=s.hot_loans(c))
 
 
 def partner_revenue(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
