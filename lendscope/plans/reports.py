@@ -59,21 +59,29 @@ def report_input(spark: SparkSession, tables_dir: str, as_of=None, policy: Polic
     return r.report_input(_snapshot(b), _originations(b), pf.top_by_pace(b.portfolio, policy), b.as_of, policy)
 
 
+def _book(spark: SparkSession, tables_dir: str, as_of, policy: Policy) -> Book:
+    """The report inputs with the portfolio computed once: every report reads
+    it several times (snapshot-side lists, ranks, ICP, mean uplift)."""
+    b = Book(spark, tables_dir, as_of, policy)
+    b.materialize("portfolio")
+    return b
+
+
 def weekly_digest(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Weekly report text per partner."""
-    return _digests(Book(spark, tables_dir, as_of, policy))
+    return _digests(_book(spark, tables_dir, as_of, policy))
 
 
 def delivery_outbox(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Digest chunks addressed to each partner's contact; nothing is sent."""
-    b = Book(spark, tables_dir, as_of, policy)
+    b = _book(spark, tables_dir, as_of, policy)
     return r.delivery_outbox(_digests(b), b.t.partners, policy)
 
 
 def partner_payload(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-partner payload, written as JSON to one folder per partner
     (``partner=<id>``); returns the payloads read back from the JSON."""
-    b = Book(spark, tables_dir, as_of, policy)
+    b = _book(spark, tables_dir, as_of, policy)
     payload = r.partner_payload(
         _snapshot(b),
         pf.portfolio_partition(b.t.partners, b.classified),
@@ -96,7 +104,7 @@ def conversation_context(
 ) -> DataFrame:
     """Chat context per conversation linked to a partner (``links`` holds
     ``conv_id, partner_id``)."""
-    b = Book(spark, tables_dir, as_of, policy)
+    b = _book(spark, tables_dir, as_of, policy)
     return r.conversation_context(
         _digests(b),
         _snapshot(b),
