@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import norm_label
@@ -33,27 +33,35 @@ ICP_FEATURES = (
 def icp_cohort(portfolio: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Top performers per partner, else the fallback cohort; first N by pace.
 
-    Whether a partner has a top performer is a per-partner aggregate (one row
-    per partner) joined back, not a window over the partner's loans.
+    One pass over the portfolio: each loan is offered to the top set and/or
+    the fallback set, both are cut to N per partner by a limited window
+    (applied map-side before the shuffle), and the per-partner choice of set
+    is made on that small result.
     """
-    flagged = portfolio.withColumn("_top", F.coalesce(is_top(policy), F.lit(False)))
-    has_top = flagged.groupBy("partner_id").agg(F.bool_or("_top").alias("_has_top"))
-    fallback = (
+    top = F.coalesce(is_top(policy), F.lit(False))
+    fallback = F.coalesce(
         F.col("status").isin(*LIVE_STATUSES)
         & (F.col("repayment_pace") >= policy.icp_fallback_pace_min)
-        & (F.col("sales_uplift_pct") >= policy.icp_fallback_uplift_min)
+        & (F.col("sales_uplift_pct") >= policy.icp_fallback_uplift_min),
+        F.lit(False),
     )
-    cands = flagged.join(F.broadcast(has_top), "partner_id").filter(
-        F.when(F.col("_has_top"), F.col("_top")).otherwise(F.coalesce(fallback, F.lit(False)))
+    sets = F.filter(
+        F.array(F.when(top, F.lit("top")), F.when(fallback, F.lit("fallback"))), lambda x: x.isNotNull()
     )
+    offered = portfolio.withColumn("_set", F.explode(sets))
     ranked = top_k_within(
-        cands,
-        ["partner_id"],
+        offered,
+        ["partner_id", "_set"],
         [F.col("repayment_pace").desc(), F.col("financing_id").asc()],
         "cohort_rank",
         policy.icp_cohort_size,
     )
-    return ranked.withColumn("is_fallback", ~F.col("_has_top")).drop("_top", "_has_top")
+    # at most 2N rows per partner remain, so a window over the partner is bounded
+    ranked = ranked.withColumn(
+        "_has_top", F.bool_or(F.col("_set") == "top").over(Window.partitionBy("partner_id"))
+    )
+    chosen = ranked.filter(F.col("_set") == F.when(F.col("_has_top"), F.lit("top")).otherwise(F.lit("fallback")))
+    return chosen.withColumn("is_fallback", ~F.col("_has_top")).drop("_set", "_has_top")
 
 
 def cohort_profiles(cohort: DataFrame, merchants: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -100,8 +108,10 @@ def icp_category_shares(profiles: DataFrame) -> DataFrame:
         ).alias("attribute", "value"),
     )
     counts = sized.groupBy("partner_id", "attribute", "value").agg(F.count(F.lit(1)).alias("n"))
-    sizes = profiles.groupBy("partner_id").agg(F.count(F.lit(1)).alias("_size"))
-    return counts.join(F.broadcast(sizes), "partner_id").select(
+    # every cohort row has one value per attribute, so the values' counts add
+    # up to the cohort size; the window holds at most one row per cohort row
+    counts = counts.withColumn("_size", F.sum("n").over(Window.partitionBy("partner_id", "attribute")))
+    return counts.select(
         "partner_id",
         "attribute",
         "value",

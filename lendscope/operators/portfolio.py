@@ -184,30 +184,24 @@ def class_shortlists(
     classified: DataFrame, policy: Policy = DEFAULT_POLICY, bound: DataFrame | None = None
 ) -> DataFrame:
     """Every top loan, the ten best-paced neutral loans and the five
-    slowest-paying risk loans of each partner.  ``bound`` (e.g. the loans'
-    ``partner_id``) bounds the size of a partner's top list."""
-    top = rank_within(
-        classified.filter(F.col("class") == TOP),
+    slowest-paying risk loans of each partner, from one ranking pass over
+    (partner, class): risk ascends by pace, the others descend.  ``bound``
+    (e.g. the loans' ``partner_id``) bounds the size of a partner's class."""
+    pace = F.col("repayment_pace")
+    signed = F.when(F.col("class") == RISK, pace).otherwise(-pace)
+    ranked = rank_within(
+        classified,
         ["partner_id", "class"],
-        [F.col("repayment_pace").desc(), F.col("financing_id").asc()],
+        [signed.asc(), F.col("financing_id").asc()],
         "list_rank",
         bound=bound,
     )
-    neutral = top_k_within(
-        classified.filter(F.col("class") == NEUTRAL),
-        ["partner_id", "class"],
-        [F.col("repayment_pace").desc(), F.col("financing_id").asc()],
-        "list_rank",
-        policy.neutral_shortlist,
-    )
-    risk = top_k_within(
-        classified.filter(F.col("class") == RISK),
-        ["partner_id", "class"],
-        [F.col("repayment_pace").asc(), F.col("financing_id").asc()],
-        "list_rank",
-        policy.risk_shortlist,
+    keep = (
+        (F.col("class") == TOP)
+        | ((F.col("class") == NEUTRAL) & (F.col("list_rank") <= policy.neutral_shortlist))
+        | ((F.col("class") == RISK) & (F.col("list_rank") <= policy.risk_shortlist))
     )
-    return top.unionByName(neutral).unionByName(risk)
+    return ranked.filter(keep)
 
 
 def context_top_performers(portfolio: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
