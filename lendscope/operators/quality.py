@@ -33,6 +33,37 @@ def _orphans(df: DataFrame, col: str, ref: DataFrame, ref_col: str, small_ref: b
     return df.join(keys, col, "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _sales_checks(sales: DataFrame, financings: DataFrame, merchants: DataFrame) -> list:
+    """The four rules on the sales feed in two passes: one aggregation by
+    merchant-day for duplicates and missing arrival times, one flagged join
+    for both missing references."""
+    per_key = sales.groupBy("merchant_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(F.col("created_at").isNull()).alias("_nulls")
+    )
+    keyed = per_key.agg(
+        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("dup"), F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nul")
+    )
+    fin = financings.select("financing_id").distinct().withColumn("_f", F.lit(True))
+    mer = merchants.select("merchant_id").distinct().withColumn("_m", F.lit(True))
+    refs = (
+        sales.select("financing_id", "merchant_id")
+        .join(fin, "financing_id", "left")
+        .join(mer, "merchant_id", "left")
+        .agg(F.count_if(F.col("_f").isNull()).alias("fin"), F.count_if(F.col("_m").isNull()).alias("mer"))
+    )
+    def rows(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+        structs = [
+            F.struct(F.lit("daily_sales").alias("table_name"), F.lit(rule).alias("rule"), F.col(c).cast("bigint").alias("n"))
+            for rule, c in pairs
+        ]
+        return df.select(F.inline(F.array(*structs)))
+
+    return [
+        rows(keyed, [("duplicate_key", "dup"), ("null_created_at", "nul")]),
+        rows(refs, [("orphan_financing", "fin"), ("orphan_merchant", "mer")]),
+    ]
+
+
 def constraint_violations(
     partners: DataFrame,
     merchants: DataFrame,
@@ -47,14 +78,11 @@ def constraint_violations(
         ("financings", "duplicate_key", _dup_excess(financings, ["financing_id"])),
         ("financings", "orphan_merchant", _orphans(financings, "merchant_id", merchants, "merchant_id")),
         ("financings", "orphan_partner", _orphans(financings, "partner_id", partners, "partner_id", True)),
-        ("daily_sales", "duplicate_key", _dup_excess(sales, ["merchant_id", "sale_date"])),
-        ("daily_sales", "orphan_financing", _orphans(sales, "financing_id", financings, "financing_id")),
-        ("daily_sales", "orphan_merchant", _orphans(sales, "merchant_id", merchants, "merchant_id")),
-        ("daily_sales", "null_created_at", sales.agg(F.count_if(F.col("created_at").isNull()).alias("n"))),
         ("credit_applications", "orphan_partner", _orphans(applications, "partner_id", partners, "partner_id", True)),
         ("credit_applications", "null_merchant", applications.agg(F.count_if(F.col("merchant_id").isNull()).alias("n"))),
     ]
     frames = [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), F.col("n").cast("bigint")) for t, r, df in checks]
+    frames += _sales_checks(sales, financings, merchants)
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import strip_ws
@@ -176,13 +176,17 @@ def whatsapp_recipient(phone: Column) -> Column:
 
 def delivery_outbox(digests: DataFrame, partners: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Messages to send: one row per digest chunk and recipient; sends nothing."""
-    chunks = chunk_messages(digests.select("partner_id", "digest"), "partner_id", "digest", policy.chunk_max_len)
-    counts = chunks.groupBy("partner_id").agg(F.count(F.lit(1)).alias("chunk_count"))
+    chunks = chunk_messages(
+        digests.select("partner_id", "report_date", "digest"), "partner_id", "digest", policy.chunk_max_len,
+        keep=("report_date",),
+    )
+    # a digest has a handful of chunks, so the window per partner is small
+    chunks = chunks.withColumn("chunk_count", F.count(F.lit(1)).over(Window.partitionBy("partner_id")))
     contacts = partners.filter(F.col("contact_whatsapp").isNotNull()).select(
         "partner_id", whatsapp_recipient(F.col("contact_whatsapp")).alias("recipient")
     )
-    out = chunks.join(counts, "partner_id").join(F.broadcast(contacts), "partner_id")
-    return out.join(digests.select("partner_id", "report_date"), "partner_id").select(
+    out = chunks.join(F.broadcast(contacts), "partner_id")
+    return out.select(
         "partner_id", "report_date", "recipient", "seq", "chunk_count", F.col("chunk").alias("body"), "chunk_len"
     )
 
