@@ -227,3 +227,41 @@ def test_portfolio_json_document_imports_like_the_table(spark, sf0001, tmp_path)
         read_portfolio_json(spark, str(tmp_path / "lines"), multi_line=False),
     ):
         assert {r.merchant_id: r for r in documents.winning_records(docs).collect()} == want
+
+
+def test_kpis_for_many_dates_equal_single_date_snapshots(spark, sf001):
+    from lendscope.operators.sales import ledger as sales_ledger
+    from lendscope.plans.book import Book
+
+    b = Book(spark, sf001)
+    dates = [AS_OF, AS_OF - dt.timedelta(days=7), dt.date(2024, 3, 17)]
+    keys = b.t.partners.select("partner_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("report_date"))
+    many = {(r.partner_id, r.report_date): r for r in kpis.kpis_at(keys, b.t.financings, b.t.credit_applications, b.t.daily_sales).collect()}
+    for d in dates:
+        week = sales_ledger(b.t.daily_sales, d, d - dt.timedelta(days=7))
+        snap = kpis.partner_snapshot(b.t.partners, b.t.financings, b.t.credit_applications, week, d).collect()
+        for s in snap:
+            m = many[(s.partner_id, d)]
+            assert (m.revenue_share, m.approval_rate_pct, m.active_merchants, m.weekly_gross_sales, m.weekly_consistency_pct) == (
+                s.revenue_share, s.approval_rate_pct, s.active_merchants, s.weekly_gross_sales, s.weekly_consistency_pct
+            ), (s.partner_id, d)
+
+
+def test_first_arrival_matches_brute_force_on_random_rows(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        created = None if rng.random() < 0.2 else ts(rng.randint(1, 3), rng.randint(0, 2))
+        rows.append((rng.randint(1, 10**6), f"M{rng.randint(1, 5)}", "F1", dt.date(2024, 6, rng.randint(1, 6)), "1.00", "0.10", False, created))
+    ids = [r[0] for r in rows]
+    rows = [r for r in rows if ids.count(r[0]) == 1]  # the feed's ids are unique
+    want = {}
+    for r in rows:
+        key = (r[1], r[3])
+        rank = (r[7] is None, r[7] or ts(1), r[0])
+        if key not in want or rank < want[key][0]:
+            want[key] = (rank, r[0])
+    got = {(r.merchant_id, r.sale_date): r.id for r in first_arrival(sales_rows(spark, rows)).collect()}
+    assert got == {k: v[1] for k, v in want.items()}
