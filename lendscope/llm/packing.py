@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import numbered, read_table
-from lendscope.llm.tokens import tokenizer
+from lendscope.llm.tables import numbered, read_table, stored
+from lendscope.llm.tokens import token_ids
 from lendscope.llm.words import blocks
 
 STEP = 8  # tokens per length class: at most STEP - 1 tokens of padding per piece
@@ -91,16 +91,13 @@ def cutting_plan(widths: np.ndarray, demand: np.ndarray, capacity: int) -> list[
 
 def _token_pieces(docs: DataFrame, folder: str, length: int) -> DataFrame:
     def cut(frames):
-        encode = tokenizer(folder).ids
         for block in blocks(frames, "text", 2_000_000):
             out = []
             for doc_id, text in zip(block["doc_id"], block["text"]):
-                ids = encode(text) + END_ID.to_bytes(4, "little")
-                total = len(ids) // 4
-                for start in range(0, total, length):
-                    piece = ids[4 * start : 4 * (start + length)]
-                    n = len(piece) // 4
-                    out.append((doc_id, start, n, zlib.crc32(piece), total, -(-n // STEP)))
+                ids = np.append(token_ids(text, folder), END_ID).astype("<u4")
+                for start in range(0, len(ids), length):
+                    piece = ids[start : start + length]
+                    out.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), -(-len(piece) // STEP)))
             yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "width"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
@@ -114,7 +111,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:
     multiple of ``STEP``.
     """
     spark = docs.sparkSession
-    ranked, _ = numbered(_token_pieces(docs, tokenizer_dir, length), ["width", "doc_id", "start"], "pack-pieces")
+    pieces = stored(_token_pieces(docs, tokenizer_dir, length), "pack-pieces")  # ranking reads its input twice
+    ranked, _ = numbered(pieces, ["width", "doc_id", "start"], "pack-order")
     histogram = sorted(ranked.groupBy("width").agg(F.count(F.lit(1)), F.min("position")).collect())
     widths, demand = (np.array([int(r[k]) for r in histogram], int) for k in (0, 1))
     rows, used, sequence = [], np.zeros(len(widths), int), 0

@@ -1,65 +1,30 @@
-"""Token ids of whole texts from a byte-level BPE vocabulary file.
-
-Random or rare words make BPE slow, while words repeat across texts; so a text
-is cut where a single space starts a word, which is always a token boundary,
-and each such piece is tokenised once per task and remembered.
-"""
+"""Token ids of whole texts from a byte-level BPE vocabulary file."""
 
 from __future__ import annotations
 
 import base64
 import functools
 import os
-import re
 
+import numpy as np
 import tiktoken
 
 # split pattern of the vocabulary, as published with it
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
-_MAX_CACHED = 500_000
-# white space around a space: the only place where a piece could end inside a token
-_WIDE_SPACE = re.compile(r"\s \s|\s \Z")
-
-
-class _Pieces(dict):
-    """Little-endian 32-bit token ids of pieces that follow a space."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _MAX_CACHED:
-            self.clear()
-        value = self[piece] = self._encode(" " + piece)
-        return value
-
-
-class TextTokenizer:
-    def __init__(self, folder: str):
-        with open(os.path.join(folder, VOCABULARY), "rb") as f:
-            pairs = (line.split() for line in f if line.strip())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._bpe = tiktoken.Encoding(
-            "byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-        )
-        self._pieces = _Pieces(self._whole)
-
-    def _whole(self, text: str) -> bytes:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def ids(self, text: str | None) -> bytes:
-        """The text's token ids, four little-endian bytes each; null has none."""
-        if not text:
-            return b""
-        if END_OF_TEXT in text or _WIDE_SPACE.search(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        return self._whole(first) + b"".join(map(self._pieces.__getitem__, rest))
 
 
 @functools.cache
-def tokenizer(folder: str) -> TextTokenizer:
-    return TextTokenizer(folder)
+def encoding(folder: str) -> tiktoken.Encoding:
+    with open(os.path.join(folder, VOCABULARY), "rb") as f:
+        pairs = (line.split() for line in f if line.strip())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding(
+        "byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+    )
+
+
+def token_ids(text: str | None, folder: str) -> np.ndarray:
+    """The text's token ids as unsigned 32-bit numbers; a null text has none."""
+    return encoding(folder).encode_to_numpy(text or "", allowed_special="all")
