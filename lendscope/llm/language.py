@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.tables import read_table, stored
 from lendscope.llm.words import blocks
@@ -140,26 +141,29 @@ def mixtures(texts: list[str], likelihoods: np.ndarray) -> np.ndarray:
     return out
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row.
+def language_of(spark: SparkSession, model: tuple[list[str], np.ndarray]):
+    """A function of a text column: its ``lang_pred`` and ``score``.
 
     A null text, one without a letter, and any text under a model without
-    languages are ``und`` with score 0; repeated rows give repeated results.
+    languages are ``und`` with score 0.
     """
     langs, likelihoods = model
-    shared = docs.sparkSession.sparkContext.broadcast(likelihoods)  # at most BUCKETS x MOST_LANGUAGES numbers
-
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = np.array([*langs, UNKNOWN], object)
-        for block in blocks(frames, "text", BLOCK_CHARS):
-            texts = [t or "" for t in block["text"]]
-            share = mixtures(texts, shared.value) if langs else np.zeros((len(texts), 1), np.float32)
-            worded = np.array([any(map(str.isalpha, t)) for t in texts]) & (share.max(axis=1) > 0)
+    shared = spark.sparkContext.broadcast(likelihoods)  # at most BUCKETS x MOST_LANGUAGES numbers
+    names = np.array([*langs, UNKNOWN], object)
+
+    @pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for block in blocks([texts.to_frame("text")], "text", BLOCK_CHARS):
+            own = [t or "" for t in block["text"]]
+            share = mixtures(own, shared.value) if langs else np.zeros((len(own), 1), np.float32)
+            worded = np.array([any(map(str.isalpha, t)) for t in own]) & (share.max(axis=1) > 0)
             best = np.where(worded, share.argmax(axis=1), len(langs))
             score = np.where(worded, np.clip(share.max(axis=1), 0, 1), 0).astype(float)
-            yield pd.DataFrame({"doc_id": block["doc_id"], "lang_pred": names[best], "score": score})
+            found.append(pd.DataFrame({"lang_pred": names[best], "score": score}))
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+    return predict
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -170,14 +174,14 @@ def fold(id_col: str, folds: int) -> Column:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from the labels of three of four folds."""
     docs = read_table(spark, tables_dir, "documents")
-    model = train(docs.filter(fold("doc_id", 4) != 2))
-    return identify(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+    language = language_of(spark, train(docs.filter(fold("doc_id", 4) != 2)))
+    found = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), language("text").alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def in_known_language(docs: DataFrame, at_least: float = 0.5) -> DataFrame:
     """``docs`` whose main language holds ``at_least`` that share of the text, columns as they came.
 
-    Texts without a letter and even mixtures go.  Needs distinct ids.
-    """
-    found = identify(docs, train(docs)).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= at_least))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    Texts without a letter and even mixtures go."""
+    found = docs.withColumn("_found", language_of(docs.sparkSession, train(docs))("text"))
+    return found.filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= at_least)).drop("_found")

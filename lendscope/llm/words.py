@@ -48,7 +48,7 @@ def mixed(a: np.ndarray) -> np.ndarray:
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Sorted distinct hashes of the word sequences of ``size`` words; a shorter
+    """Hashes of the word sequences of ``size`` words, in text order; a shorter
     text has one, its whole sequence, and a text without words none."""
     h = word_hashes(words)
     size = min(size, len(h))
@@ -58,14 +58,14 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         for k in range(size):
             out = mixed(out + h[k : k + len(out)])
-    return np.unique(out)
+    return out
 
 
 def blocks(frames: Iterable[pd.DataFrame], column: str, max_chars: int) -> Iterator[pd.DataFrame]:
     """The frames' rows in blocks of about ``max_chars`` characters, so that a
     run of long texts does not multiply a task's memory."""
     for frame in frames:
-        ends = frame[column].str.len().fillna(0).cumsum().to_numpy()
+        ends = np.cumsum([len(t) if isinstance(t, str) else 0 for t in frame[column]])
         cut = 0
         while cut < len(frame):
             done = ends[cut - 1] if cut else 0
