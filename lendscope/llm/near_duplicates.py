@@ -32,7 +32,7 @@ from lendscope.llm.words import blocks, lower_words, shingle_hashes
 GROUPS = 32
 LEAF = 32  # points below a node of the tree
 CELLS = 1 << 20  # of the sketch that tells common n-grams from rare ones
-MEETING = 4000  # texts of one key or cluster that a task compares; larger ones are split
+MEETING = 2000  # texts of one key or cluster that a task compares; larger ones are split
 BLOCK_CHARS = 2_000_000
 
 _SETS = "doc_id long, node long, n_shingles long, point binary, keys array<long>"
@@ -128,7 +128,7 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for block in blocks(frames, "text", BLOCK_CHARS):
             out = []
             for doc_id, text in zip(block["doc_id"], block["text"]):
-                found = shingle_hashes(lower_words(text), words)
+                found = np.unique(shingle_hashes(lower_words(text), words))
                 n = len(found)
                 rank = (common.value[found % np.uint64(CELLS)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
                 first = n - -(-percent * n // 100) + 1 if n else 0
@@ -202,14 +202,20 @@ def _verified(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges between the similar sets of each cluster; takes ``cluster``, ``node`` and ``text``."""
 
     def verify(rows):
-        sets = [shingle_hashes(lower_words(t), words) for t in rows["text"]]
+        sets = [np.unique(shingle_hashes(lower_words(t), words)) for t in rows["text"]]
         sizes, nodes = np.array([len(s) for s in sets]), rows["node"].to_numpy()
+        points = np.stack([_points(s) for s in sets])
+        names = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        members = np.split(names, np.cumsum(sizes)[:-1])
+        in_set = np.zeros(names.max() + 1, np.int32)
 
         def similar(i, js):
-            both = np.array([np.isin(sets[j], sets[i], assume_unique=True, kind="sort").sum() for j in js])
+            in_set[members[i]] = 1
+            both = np.add.reduceat(in_set[np.concatenate([members[j] for j in js])], np.cumsum(sizes[js]) - sizes[js])
+            in_set[members[i]] = 0
             return 100 * both >= percent * (sizes[i] + sizes[js] - both)
 
-        found = linked(np.stack([_points(s) for s in sets]), sizes, percent, similar)
+        found = linked(points, sizes, percent, similar)
         return pd.DataFrame(nodes[np.array(found, int).reshape(-1, 2)], columns=["a", "b"])
 
     return _meetings(texts, "cluster").groupBy("cluster", "meeting").applyInPandas(verify, "a long, b long")
