@@ -31,6 +31,7 @@ SLICE_BYTES = 16 << 20  # of text per slice of the keys, about
 PRIOR = 2.0  # pairs' worth of weight that the single-word distribution has in each state
 END = np.uint64(0x5DEECE66D)  # read after the last word; also the state before the first
 _ODD = np.uint64(1)
+KEY_BITS = 56  # of a key; what blocks ask for is the largest thing that moves
 
 _REQUESTS = "slice long, block long, keys binary, counts binary"
 _TOTALS = "block long, slice long, totals binary, tokens long, words long, once long"
@@ -49,12 +50,23 @@ def token_keys(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.r_[END & ~_ODD, tokens[:-1]]
     with np.errstate(over="ignore"):
         pairs = mixed(mixed(before) + tokens) | _ODD
-    return tokens, pairs, np.array([len(h) + 1 for h in hashes[::2]])
+    spare = np.uint64(64 - KEY_BITS)
+    return tokens >> spare & ~_ODD, pairs >> spare | _ODD, np.array([len(h) + 1 for h in hashes[::2]])
+
+
+def packed(keys: np.ndarray) -> bytes:
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) * 8 // KEY_BITS, 8), np.uint8)
+    keys[:, : KEY_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BITS // 8)
+    return keys.view("<u8").ravel()
 
 
 def _requests(slices: int):
     """Distinct keys of a block with their counts in its training texts, by slice."""
-    shift = np.uint64(64 - int(math.log2(slices)))
+    shift = np.uint64(KEY_BITS - int(math.log2(slices)))
 
     def ask(key, block):
         tokens, pairs, lengths = token_keys(block["text"])
@@ -67,7 +79,7 @@ def _requests(slices: int):
         return pd.DataFrame({
             "slice": [int(owner[a]) for a, _ in parts],
             "block": key[0],
-            "keys": [keys[a:b].tobytes() for a, b in parts],
+            "keys": [packed(keys[a:b]) for a, b in parts],
             "counts": [counts[a:b].tobytes() for a, b in parts],
         })
 
@@ -76,10 +88,10 @@ def _requests(slices: int):
 
 def _answers(key, asked):
     """Each block's keys' totals over all blocks; the first row also has the slice's word statistics."""
-    keys, where = np.unique(np.frombuffer(b"".join(asked["keys"]), np.uint64), return_inverse=True)
+    keys, where = np.unique(unpacked(b"".join(asked["keys"])), return_inverse=True)
     total = np.bincount(where, np.frombuffer(b"".join(asked["counts"]), np.uint32), len(keys)).astype(np.int64)
     words = total[keys & _ODD == 0]
-    ends = np.cumsum(asked["keys"].str.len() // 8)
+    ends = np.cumsum(asked["keys"].str.len() * 8 // KEY_BITS)
     first = np.r_[True, np.zeros(len(asked) - 1, bool)]
     return pd.DataFrame({
         "block": asked["block"],

@@ -29,7 +29,7 @@ from lendscope.llm.components import components
 from lendscope.llm.tables import read_table, stored
 from lendscope.llm.words import blocks, lower_words, shingle_hashes
 
-GROUPS = 32
+GROUPS = 128  # random texts of up to about a hundred times as many n-grams fail the bound
 LEAF = 32  # points below a node of the tree
 CELLS = 1 << 20  # of the sketch that tells common n-grams from rare ones
 MEETING = 2000  # texts of one key or cluster that a task compares; larger ones are split
