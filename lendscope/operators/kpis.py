@@ -249,13 +249,11 @@ def weekly_performance(
         F.coalesce(F.when(monthly > 0, uplift), F.lit(0.0)).alias("weekly_uplift_pct"),
         repayment_pace(policy).alias("repayment_pace"),
     )
-    # a partner ranks at most one row per live loan
     return rank_within(
         out,
         ["partner_id"],
         [F.col("week_gross_sales").desc(), F.col("merchant_id").asc()],
         "week_rank",
-        bound=live.select("partner_id"),
     )
 
 

@@ -180,28 +180,19 @@ def top_by_pace(portfolio: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
-def class_shortlists(
-    classified: DataFrame, policy: Policy = DEFAULT_POLICY, bound: DataFrame | None = None
-) -> DataFrame:
+def class_shortlists(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every top loan, the ten best-paced neutral loans and the five
-    slowest-paying risk loans of each partner, from one ranking pass over
-    (partner, class): risk ascends by pace, the others descend.  ``bound``
-    (e.g. the loans' ``partner_id``) bounds the size of a partner's class."""
-    pace = F.col("repayment_pace")
-    signed = F.when(F.col("class") == RISK, pace).otherwise(-pace)
-    ranked = rank_within(
-        classified,
-        ["partner_id", "class"],
-        [signed.asc(), F.col("financing_id").asc()],
-        "list_rank",
-        bound=bound,
-    )
-    keep = (
-        (F.col("class") == TOP)
-        | ((F.col("class") == NEUTRAL) & (F.col("list_rank") <= policy.neutral_shortlist))
-        | ((F.col("class") == RISK) & (F.col("list_rank") <= policy.risk_shortlist))
-    )
-    return ranked.filter(keep)
+    slowest-paying risk loans of each partner.  Only the top class is ranked in full."""
+    by_id, fastest = F.col("financing_id").asc(), F.col("repayment_pace").desc()
+
+    def loans(label: str) -> DataFrame:
+        return classified.filter(F.col("class") == label)
+
+    top = rank_within(loans(TOP), ["partner_id"], [fastest, by_id], "list_rank")
+    neutral = top_k_within(loans(NEUTRAL), ["partner_id"], [fastest, by_id], "list_rank", policy.neutral_shortlist)
+    slowest = F.col("repayment_pace").asc()
+    risk = top_k_within(loans(RISK), ["partner_id"], [slowest, by_id], "list_rank", policy.risk_shortlist)
+    return top.unionByName(neutral).unionByName(risk)
 
 
 def context_top_performers(portfolio: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -344,11 +335,44 @@ def months_on_platform(as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> Colum
     return F.floor(F.datediff(F.lit(as_of), F.col("platform_join_date")) / policy.days_per_month).cast("int")
 
 
-def ranked_performers(portfolio: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def ranked_performers(portfolio: DataFrame, merchants: DataFrame, financings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every top performer with its 1-based position by uplift within the partner."""
-    return rank_within(
+    ranked = rank_within(
         top_performers(portfolio, policy),
         ["partner_id"],
         [F.col("sales_uplift_pct").desc(), F.col("financing_id").asc()],
         "uplift_rank",
+    ).select("partner_id", "uplift_rank", "financing_id", "merchant_id", "sales_uplift_pct", "repayment_pace")
+    who = merchants.select("merchant_id", "merchant_name", "segment", "country")
+    terms = financings.select("financing_id", "partner_revenue_share", "status")
+    return ranked.join(who, "merchant_id").join(terms, "financing_id").select(
+        "partner_id", "uplift_rank", "financing_id", "merchant_id", "merchant_name", "segment", "country",
+        "sales_uplift_pct", "repayment_pace", "partner_revenue_share", "status",
     )
+
+
+def report_merchant_view(portfolio: DataFrame, merchants: DataFrame, financings: DataFrame) -> DataFrame:
+    """Identity, standing, pre-credit profile and loan facts of every portfolio
+    loan, ranked by pace within its partner.  Missing numbers become 0; text stays as stored."""
+    ranked = rank_within(
+        portfolio.select("financing_id", "partner_id", "merchant_id", "repayment_pace", "sales_uplift_pct"),
+        ["partner_id"],
+        [F.col("repayment_pace").desc(), F.col("financing_id").asc()],
+        "pace_rank",
+    )
+    profile = merchants.select("merchant_id", "merchant_name", "segment", "country", "city", *_PROFILE_NUMBERS)
+    terms = financings.select(
+        "financing_id", "status", "disbursement_date", "gross_sales_pre_avg_monthly", "partner_revenue_share",
+        "total_prior_credits",
+    )
+    return ranked.join(profile, "merchant_id").join(terms, "financing_id").fillna(0).select(
+        "financing_id", "partner_id", "pace_rank", "merchant_id", "merchant_name", "segment", "country", "city", "status",
+        "repayment_pace", "sales_uplift_pct", "gross_sales_pre_avg_monthly", *_PROFILE_NUMBERS,
+        "disbursement_date", "partner_revenue_share", "total_prior_credits",
+    )
+
+
+_PROFILE_NUMBERS = (
+    "gross_sales_trend", "avg_order_size", "refund_rate", "customer_rating", "active_listings", "avg_monthly_txn_count",
+    "zero_sales_days_last_90d",
+)

@@ -201,9 +201,9 @@ def collection_sales_reconciliation(collections: DataFrame, sales: DataFrame) ->
     lg = F.coalesce(F.col("_l"), F.lit(0)).cast(MONEY)
     diff = (s - lg).cast(MONEY)
     status = (
-        F.when(F.col("_l").isNull(), F.lit("stream_only"))
+        F.when(diff == 0, F.lit("match"))
+        .when(F.col("_l").isNull(), F.lit("stream_only"))
         .when(F.col("_s").isNull(), F.lit("ledger_only"))
-        .when(diff == 0, F.lit("match"))
         .otherwise(F.lit("mismatch"))
     )
     return j.select(

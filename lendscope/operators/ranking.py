@@ -43,48 +43,11 @@ def top_k_within(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-# Largest group a single task ranks with a plain window; beyond it the group is
-# split across range partitions.
-MAX_ROWS_PER_TASK = 2_000_000
-
-
 def rank_within(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str | Column],
-    rank_col: str,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
-    bound: DataFrame | None = None,
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column], rank_col: str
 ) -> DataFrame:
-    """1-based position of every row within its group; the order must end with a unique key.
-
-    The size of the largest group is measured first (a map-side combined
-    count); when it fits one task the plain window is used, otherwise the
-    groups are split across range partitions as described above.  ``bound``
-    is a cheaper table whose rows, grouped by all of its columns, give an upper
-    bound of each group's size (e.g. the loan table's ``partner_id`` for a
-    per-partner ranking of loans), so the check need not compute ``df`` twice.
-    """
-    sized = bound if bound is not None else df.select(*group_cols)
-    keys = sized.columns
-    if keys:
-        heaviest = sized.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    else:
-        heaviest = sized.count()
-    if (heaviest or 0) <= max_rows_per_task:
-        w = Window.partitionBy(*group_cols).orderBy(*_cols(order_cols))
-        return df.withColumn(rank_col, F.row_number().over(w))
-    return split_rank_within(df, group_cols, order_cols, rank_col)
-
-
-def split_rank_within(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str | Column],
-    rank_col: str,
-) -> DataFrame:
-    """``rank_within`` for groups too large for one task: range partitions,
-    positions within partitions, and per-(group, partition) offsets."""
+    """1-based position of every row within its group; the order must end with a
+    unique key.  Rows with a null group value form a group."""
     spark = df.sparkSession
     work_root(spark)
     ordering = _cols(group_cols) + _cols(order_cols)
@@ -106,11 +69,9 @@ def split_rank_within(
     slices = slices.withColumn(
         "_rk_offset", F.coalesce(F.sum("_rk_n").over(before), F.lit(0))
     ).drop("_rk_n")
-    return (
-        positioned.join(slices, [*group_cols, "_rk_part"])
-        .withColumn(
-            rank_col,
-            (F.col("_rk_offset") + F.col("_rk_pos") - F.col("_rk_first") + 1).cast("int"),
-        )
-        .drop("_rk_part", "_rk_pos", "_rk_first", "_rk_offset")
-    )
+    slices = slices.withColumnsRenamed({c: f"_of_{c}" for c in group_cols}).withColumnRenamed("_rk_part", "_of_part")
+    same = positioned["_rk_part"] == slices["_of_part"]
+    for c in group_cols:
+        same = same & positioned[c].eqNullSafe(slices[f"_of_{c}"])
+    rank = F.col("_rk_offset") + F.col("_rk_pos") - F.col("_rk_first") + 1
+    return positioned.join(slices, same).select(*df.columns, rank.cast("int").alias(rank_col))

@@ -31,7 +31,7 @@ def report_input(
     rows = by_pace.groupBy("partner_id").agg(
         F.array_sort(
             F.collect_list(
-                F.struct("pace_rank", "financing_id", "merchant_id", "status", "repayment_pace", "sales_uplift_pct")
+                F.struct("pace_rank", *[c for c in by_pace.columns if c not in ("pace_rank", "partner_id")])
             )
         ).alias("portfolio")
     )
@@ -73,16 +73,19 @@ def icp_checklist(profile: DataFrame) -> DataFrame:
             "zero_sales_days_last_90d",
         ],
     ).agg(F.first("median_value"))
+    def median(c: str, template: str) -> Column:
+        return F.format_string(template, F.col(c).cast("double"))
+
     lines = F.concat_ws(
         "\n",
-        F.format_string("- About %.0f months on the platform", F.col("months_on_platform")),
-        F.concat(F.lit("- Monthly sales around "), money_text(F.col("gross_sales_pre_avg_monthly"))),
-        F.format_string("- Sales trend near %.2f", F.col("gross_sales_trend")),
-        F.format_string("- Refund rate near %.1f%%", F.col("refund_rate") * 100),
-        F.format_string("- Customer rating near %.1f", F.col("customer_rating")),
-        F.format_string("- About %.0f orders a month", F.col("avg_monthly_txn_count")),
-        F.format_string("- About %.0f active listings", F.col("active_listings")),
-        F.format_string("- About %.0f days without sales in 90 days", F.col("zero_sales_days_last_90d")),
+        median("months_on_platform", "* months selling on the platform: %.0f"),
+        F.concat(F.lit("* sales per month: "), money_text(F.col("gross_sales_pre_avg_monthly"))),
+        median("gross_sales_trend", "* slope of sales: %.2f"),
+        F.concat(F.lit("* refunded orders: "), pct_text(F.col("refund_rate") * 100)),
+        median("customer_rating", "* stars from customers: %.1f"),
+        median("avg_monthly_txn_count", "* orders per month: %.0f"),
+        median("active_listings", "* items on offer: %.0f"),
+        median("zero_sales_days_last_90d", "* days in the last 90 with nothing sold: %.0f"),
     )
     return wide.select("partner_id", lines.alias("icp_checklist"))
 
@@ -96,75 +99,64 @@ def weekly_digest(
     as_of: dt.date,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Report text per partner: five KPIs, the top five performers (or one
-    summary sentence when there are fewer than three), the mean uplift and
-    the ideal-profile checklist."""
-    week_start = as_of - dt.timedelta(days=policy.week_days)
+    """Report text per partner: the week's and the programme's figures, the
+    leading loans (one sentence when there are fewer than three, or none), and
+    the profile that such loans had before funding."""
     lines = ranked_top.filter(F.col("uplift_rank") <= policy.top_uplift_k).select(
         "partner_id",
         "uplift_rank",
         F.format_string(
-            "%d. %s (%s, %s): %+.1f%% sales since credit, %.2fx repayment pace",
-            F.col("uplift_rank"),
-            strip_ws(F.col("merchant_name")),
-            F.regexp_replace(F.col("segment"), "_", " "),
-            F.col("country"),
-            F.col("sales_uplift_pct"),
+            "#%d %s, %s: sales %+.1f%%, repaying at %.2f times the plan",
+            F.col("uplift_rank"), strip_ws(F.col("merchant_name")), F.col("country"), F.col("sales_uplift_pct"),
             F.col("repayment_pace"),
         ).alias("line"),
     )
-    top_text = lines.groupBy("partner_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("uplift_rank", "line"))), lambda s: s["line"]), "\n"
-        ).alias("top_lines")
+    ranking = lines.groupBy("partner_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("uplift_rank", "line"))), lambda s: s["line"]), "\n")
+        .alias("top_lines")
     )
     j = (
         snapshot.join(originations, "partner_id")
         .join(avg_uplift, "partner_id")
-        .join(top_text, "partner_id", "left")
+        .join(ranking, "partner_id", "left")
         .join(checklist, "partner_id", "left")
     )
-    use_list = F.col("top_count") >= policy.digest_list_min
-    performers = F.when(
-        use_list,
-        F.concat(F.lit("Top performers this week:\n"), F.col("top_lines")),
-    ).otherwise(
-        F.format_string(
-            "Your top performers so far grew their sales %.1f%% on average after credit; here is what they looked like before it.",
-            F.col("avg_uplift_pct"),
-        )
+    count, mean = F.col("top_count"), F.col("avg_uplift_pct")
+    use_list = count >= policy.digest_list_min
+    leaders = (
+        F.when(use_list, F.concat(
+            F.format_string("BEST GROWTH SINCE FUNDING (%d loans, mean %+.1f%%)\n", count, mean), F.col("top_lines")
+        ))
+        .when(count > 0, F.format_string("Loans that meet every growth and repayment goal: %d, with sales up %.1f%% on average.", count, mean))
+        .otherwise(F.lit("No loan meets every growth and repayment goal yet."))
+    )
+    # without top performers the profile comes from the partner's other growing loans
+    source = F.when(count > 0, F.lit("before funding, the loans above had, at the median:")).otherwise(
+        F.lit("loans with growing sales had, at the median, before funding:")
     )
+
+    def figure(label: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{label}: "), value)
+
     text = F.concat_ws(
         "\n\n",
-        F.format_string(
-            "Hello %s team! Your credit programme for the week of %s to %s.",
-            strip_ws(F.col("partner_name")),
-            F.date_format(F.lit(week_start), "MMMM dd"),
-            F.date_format(F.lit(as_of), "MMMM dd, yyyy"),
-        ),
+        F.concat(strip_ws(F.col("partner_name")), F.lit(f" | lending report | seven days to {as_of.isoformat()}")),
         F.concat_ws(
             "\n",
-            F.concat(F.lit("Weekly gross sales: "), money_text(F.col("weekly_gross_sales"))),
-            F.concat(F.lit("Consistency: "), pct_text(F.col("weekly_consistency_pct")), F.lit(" of active merchants sold every day.")),
-            F.concat(F.lit("Approval rate: "), pct_text(F.col("approval_rate_pct"))),
-            F.concat(F.lit("Active merchants: "), F.col("active_merchants").cast("string")),
-            F.concat(F.lit("New loans this week: "), F.col("new_loans").cast("string")),
-            F.concat(F.lit("Revenue share this week: "), money_text(F.col("new_revenue_share"))),
-            F.concat(F.lit("Revenue share to date: "), money_text(F.col("revenue_share"))),
-        ),
-        performers,
-        F.format_string("Average sales uplift of top performers: %.1f%%.", F.col("avg_uplift_pct")),
-        F.when(
-            F.col("icp_checklist").isNotNull(),
-            F.concat(F.lit("What your winners looked like before credit:\n"), F.col("icp_checklist")),
+            F.lit("THE WEEK"),
+            figure("Weekly gross sales", money_text(F.col("weekly_gross_sales"))),
+            figure("Consistency", pct_text(F.col("weekly_consistency_pct"))),
+            figure("New loans", F.col("new_loans").cast("string")),
+            F.lit("THE PROGRAMME"),
+            figure("Approval rate", pct_text(F.col("approval_rate_pct"))),
+            figure("Active merchants", F.col("active_merchants").cast("string")),
+            figure("Revenue share to date", money_text(F.col("revenue_share"))),
         ),
+        leaders,
+        F.when(F.col("icp_checklist").isNotNull(), F.concat(F.lit("PROFILE: "), source, F.lit("\n"), F.col("icp_checklist"))),
     )
     return j.select(
-        "partner_id",
-        F.lit(as_of).alias("report_date"),
-        "top_count",
-        (~use_list).alias("uses_summary"),
-        text.alias("digest"),
+        "partner_id", F.lit(as_of).alias("report_date"), "top_count", (~use_list).alias("uses_summary"), text.alias("digest")
     )
 
 
@@ -199,10 +191,9 @@ def partner_payload(
     digests: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Per-partner payload: KPIs, class counts, ranked top performers (the
-    first ``report_rows``; the flat ranked table holds all), ICP summary and
-    a digest excerpt."""
-    top = ranked_top.filter(F.col("uplift_rank") <= policy.report_rows).groupBy("partner_id").agg(
+    """Per-partner payload: KPIs, class counts, the first top performers of
+    ``ranked_top``, ICP summary and a digest excerpt."""
+    top = ranked_top.groupBy("partner_id").agg(
         F.array_sort(
             F.collect_list(
                 F.struct("uplift_rank", "financing_id", "merchant_id", "merchant_name", "sales_uplift_pct", "repayment_pace")

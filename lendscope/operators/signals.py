@@ -266,7 +266,6 @@ def merchant_signals(
         ["partner_id"],
         [F.col("uplift_avg_pct").desc_nulls_first(), F.col("financing_id").asc()],
         "signal_rank",
-        bound=loans.select("partner_id"),
     )
 
 

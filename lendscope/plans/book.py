@@ -11,7 +11,7 @@ from lendscope.operators import portfolio as pf
 from lendscope.operators.kpis import week_start
 from lendscope.operators.sales import ledger
 from lendscope.policy import DEFAULT_POLICY, Policy, as_date
-from lendscope.session import work_root
+from lendscope.sources.snapshots import read_snapshot, write_snapshot
 from lendscope.sources.tables import Tables
 
 
@@ -37,14 +37,15 @@ class Book:
         self.as_of: dt.date = as_date(as_of)
         self.policy = policy
 
-    def materialize(self, name: str) -> DataFrame:
-        """Compute a derived input once and checkpoint it to the shared
-        checkpoint folder, so a job that reads it several times (and any
-        retried task) reads the written rows instead of recomputing them."""
-        work_root(self.spark)
-        df = getattr(self, name).checkpoint(eager=True)
-        self.__dict__[name] = df
-        return df
+    def keep_portfolio(self) -> str:
+        """Write the portfolio to a snapshot and read it from there; returns its path."""
+        path = write_snapshot(self.portfolio, f"portfolio/{self.as_of}")
+        self.use_portfolio(path)
+        return path
+
+    def use_portfolio(self, path: str) -> None:
+        """Read the portfolio from a kept snapshot instead of the sales feed."""
+        self.__dict__["portfolio"] = read_snapshot(self.spark, path)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -8,12 +8,30 @@ from pyspark.sql import functions as F
 from lendscope.operators import portfolio as pf
 from lendscope.plans.book import Book
 from lendscope.policy import DEFAULT_POLICY, Policy
+from lendscope.sources.snapshots import read_snapshot, write_snapshot
 
 
 def merchant_portfolio(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per loan of a known merchant with profile, terms, post-credit
-    sales, repayment pace and sales uplift."""
-    return Book(spark, tables_dir, as_of, policy).portfolio.select(*pf.PORTFOLIO_COLUMNS)
+    sales, repayment pace and sales uplift, kept as a snapshot of the report date.
+    The report and payload jobs take the snapshot's path."""
+    b = Book(spark, tables_dir, as_of, policy)
+    b.keep_portfolio()
+    return b.portfolio.select(*pf.PORTFOLIO_COLUMNS)
+
+
+def ranked_performers(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every top performer of each partner by sales uplift, written to one folder per partner."""
+    b = Book(spark, tables_dir, as_of, policy)
+    ranked = pf.ranked_performers(b.portfolio, b.t.merchants, b.t.financings, policy)
+    path = write_snapshot(ranked.withColumn("partner", F.col("partner_id")), "ranked_performers", ["partner"])
+    return read_snapshot(spark, path).select(*ranked.columns)
+
+
+def report_merchant_view(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The full merchant view behind the weekly report, one row per portfolio loan."""
+    b = Book(spark, tables_dir, as_of, policy)
+    return pf.report_merchant_view(b.portfolio, b.t.merchants, b.t.financings)
 
 
 def post_credit_totals(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -82,7 +100,7 @@ def portfolio_partition(spark: SparkSession, tables_dir: str, as_of=None, policy
 def class_shortlists(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All top loans, ten neutral and five risk loans per partner."""
     b = Book(spark, tables_dir, as_of, policy)
-    return pf.class_shortlists(b.classified, policy, bound=b.t.financings.select("partner_id")).select(
+    return pf.class_shortlists(b.classified, policy).select(
         "partner_id", "class", "list_rank", "financing_id", "merchant_id", "repayment_pace", "sales_uplift_pct"
     )
 

@@ -55,21 +55,27 @@ def _digests(b: Book) -> DataFrame:
 
 def report_input(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Nested per-partner input of the weekly report."""
-    b = Book(spark, tables_dir, as_of, policy)
-    return r.report_input(_snapshot(b), _originations(b), pf.top_by_pace(b.portfolio, policy), b.as_of, policy)
+    b = _book(spark, tables_dir, as_of, policy)
+    view = pf.report_merchant_view(b.portfolio, b.t.merchants, b.t.financings)
+    best = view.filter(F.col("pace_rank") <= policy.report_rows)
+    return r.report_input(_snapshot(b), _originations(b), best, b.as_of, policy)
 
 
-def _book(spark: SparkSession, tables_dir: str, as_of, policy: Policy) -> Book:
-    """The report inputs with the portfolio computed once: every report reads
-    it several times (snapshot-side lists, ranks, ICP, mean uplift)."""
+def _book(spark: SparkSession, tables_dir: str, as_of, policy: Policy, portfolio_path: str | None = None) -> Book:
+    """The report inputs with a kept portfolio: the snapshot at ``portfolio_path``, or one written now."""
     b = Book(spark, tables_dir, as_of, policy)
-    b.materialize("portfolio")
+    if portfolio_path:
+        b.use_portfolio(portfolio_path)
+    else:
+        b.keep_portfolio()
     return b
 
 
-def weekly_digest(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def weekly_digest(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Weekly report text per partner."""
-    return _digests(_book(spark, tables_dir, as_of, policy))
+    return _digests(_book(spark, tables_dir, as_of, policy, portfolio_path))
 
 
 def delivery_outbox(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -78,21 +84,26 @@ def delivery_outbox(spark: SparkSession, tables_dir: str, as_of=None, policy: Po
     return r.delivery_outbox(_digests(b), b.t.partners, policy)
 
 
-def partner_payload(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def partner_payload(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Per-partner payload, written as JSON to one folder per partner
-    (``partner=<id>``); returns the payloads read back from the JSON."""
-    b = _book(spark, tables_dir, as_of, policy)
+    (``partner=<id>``); returns the payloads read back from the JSON.  All top
+    performers lie beside the payload, a row each, in ``top_performers/partner=<id>``."""
+    b = _book(spark, tables_dir, as_of, policy, portfolio_path)
     payload = r.partner_payload(
         _snapshot(b),
         pf.portfolio_partition(b.t.partners, b.classified),
-        _ranked_top(b, policy.report_rows),
+        _ranked_top(b, policy.top_uplift_k),
         _profile(b),
         _digests(b),
         policy,
     )
     path = new_run_dir(spark, "partner_payloads")
-    write_json(payload.withColumn("partner", payload["partner_id"]), path, ("partner",))
-    return read_json(spark, path, payload.schema)
+    write_json(payload.withColumn("partner", payload["partner_id"]), f"{path}/payloads", ("partner",))
+    ranked = pf.ranked_performers(b.portfolio, b.t.merchants, b.t.financings, policy)
+    write_json(ranked.withColumn("partner", ranked["partner_id"]), f"{path}/top_performers", ("partner",))
+    return read_json(spark, f"{path}/payloads", payload.schema)
 
 
 def conversation_context(

@@ -11,6 +11,6 @@ l AS (
 )
 SELECT coalesce(s.financing_id, l.financing_id) AS financing_id, coalesce(s.day, l.day) AS day,
        coalesce(s.r, 0) AS stream_repaid, coalesce(l.r, 0) AS ledger_repaid, coalesce(s.r, 0) - coalesce(l.r, 0) AS difference,
-       CASE WHEN l.r IS NULL THEN 'stream_only' WHEN s.r IS NULL THEN 'ledger_only'
-            WHEN coalesce(s.r, 0) = coalesce(l.r, 0) THEN 'match' ELSE 'mismatch' END AS status
+       CASE WHEN coalesce(s.r, 0) = coalesce(l.r, 0) THEN 'match' WHEN l.r IS NULL THEN 'stream_only'
+            WHEN s.r IS NULL THEN 'ledger_only' ELSE 'mismatch' END AS status
 FROM s FULL JOIN l ON s.financing_id = l.financing_id AND s.day = l.day

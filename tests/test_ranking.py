@@ -1,9 +1,9 @@
-"""Per-group ranking: the split path for hot groups equals a plain window."""
+"""Per-group ranking of every row equals a plain window."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendscope.operators.ranking import rank_within, split_rank_within, top_k_within
+from lendscope.operators.ranking import rank_within, top_k_within
 
 
 def skewed(spark):
@@ -18,24 +18,24 @@ def plain(df, cols):
     return {(r.g, r.key): r.rk for r in df.withColumn("rk", F.row_number().over(w)).collect()}
 
 
-def test_split_rank_equals_window(spark):
+def test_rank_equals_window(spark):
     df = skewed(spark)
     order = [F.col("v").desc(), F.col("key").asc()]
     want = plain(df, order)
-    got = {(r.g, r.key): r.rk for r in split_rank_within(df, ["g"], order, "rk").collect()}
+    got = {(r.g, r.key): r.rk for r in rank_within(df, ["g"], order, "rk").collect()}
     assert got == want
 
 
-def test_rank_within_takes_split_path_above_threshold(spark):
-    df = skewed(spark)
-    order = [F.col("v").asc(), F.col("key").asc()]
-    got = {(r.g, r.key): r.rk for r in rank_within(df, ["g"], order, "rk", max_rows_per_task=100).collect()}
-    assert got == plain(df, order)
+def test_null_groups_are_ranked(spark):
+    df = spark.createDataFrame([(g, i, f"k{g}{i}") for g in (None, 1) for i in range(5)], "g int, v int, key string")
+    order = [F.col("v").asc()]
+    got = {(r.g, r.key): r.rk for r in rank_within(df, ["g"], order, "rk").collect()}
+    assert got == plain(df, order) and len(got) == 10
 
 
 def test_rank_without_groups(spark):
     df = skewed(spark)
-    got = [r.rk for r in split_rank_within(df, [], [F.col("key").asc()], "rk").orderBy("key").collect()]
+    got = [r.rk for r in rank_within(df, [], [F.col("key").asc()], "rk").orderBy("key").collect()]
     assert got == list(range(1, df.count() + 1))
 
 
