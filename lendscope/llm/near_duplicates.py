@@ -155,13 +155,18 @@ def _meetings(rows: DataFrame, group: str) -> DataFrame:
     return rows.join(large, group, "left").withColumn("meeting", F.explode(here)).drop("_parts")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges between sets that share a rare n-gram and pass the tree's bound, enough to connect all such pairs."""
-    keys = sets.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key")
-    met = _meetings(stored(keys.join(stored(shared, "near-keys"), "key", "left_semi").distinct(), "near-met"), "key")
-    nodes = sets.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("point").alias("point"))
-    rows = met.join(nodes, "node").repartition("key", "meeting").sortWithinPartitions("key", "meeting")
+def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
+    """Edges between sets that share a rare n-gram and pass the tree's bound, enough to connect all such pairs.
+
+    Rare n-grams that bring the very same sets together say the same thing, so one of them is searched.
+    """
+    keys = nodes.select("node", F.explode("keys").alias("key"))
+    members = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("node")), F.min("node"), F.max("node")]
+    groups = keys.groupBy("key").agg(*(m.alias(f"_m{k}") for k, m in enumerate(members))).filter("_m2 < _m3")
+    shared = groups.groupBy("_m0", "_m1", "_m2", "_m3").agg(F.min("key").alias("key")).select("key")
+    met = _meetings(stored(keys.join(stored(shared, "near-keys"), "key", "left_semi"), "near-met"), "key")
+    rows = met.join(nodes.select("node", F.col("n_shingles").alias("n"), "point"), "node")
+    rows = rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left = None
@@ -230,9 +235,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     has none and links with nothing.  Repeated rows are copies.
     """
     sets = _sets(docs, words, percent)
-    worded = sets.filter("n_shingles > 0")
-    clusters = components(_candidates(worded, percent)).select("node", F.col("component").alias("cluster"))
-    first = stored(worded.groupBy("node").agg(F.min("doc_id").alias("first_id")), "near-first")
+    nodes = sets.filter("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "point", "keys"))
+    )
+    nodes = stored(nodes, "near-nodes")
+    first = nodes.select("node", "first_id")
+    clusters = components(_candidates(nodes, percent)).select("node", F.col("component").alias("cluster"))
     wanted = stored(clusters.join(first, "node").withColumnRenamed("first_id", "doc_id"), "near-clusters")
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["node"])
     groups = components(_verified(stored(texts, "near-texts"), words, percent))
