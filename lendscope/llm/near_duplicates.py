@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
 from lendscope.llm.tables import read_table, stored
-from lendscope.llm.words import blocks, lower_words, shingle_hashes
+from lendscope.llm.words import blocks, joined_hashes, lower_words, shingle_hashes, word_hashes
 
 GROUPS = 128  # random texts of up to about a hundred times as many n-grams fail the bound
 LEAF = 32  # points below a node of the tree
-CELLS = 1 << 20  # of the sketch that tells common n-grams from rare ones
+CELLS = 1 << 20  # of each of the two sketches that tell common n-grams and words from rare ones
 MEETING = 2000  # texts of one key or cluster that a task compares; larger ones are split
 BLOCK_CHARS = 2_000_000
 
@@ -99,15 +99,16 @@ def _points(shingles: np.ndarray) -> np.ndarray:
 
 
 def _commonness(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell of n-gram hashes, the binary logarithm of its n-grams in all texts: a sketch of fixed size."""
+    """Four times the binary logarithm of what falls in each cell in all texts: ``CELLS`` cells of n-grams, then as many of words."""
     parts = 16
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros((2, CELLS), np.int64)
         for block in blocks(frames, "text", BLOCK_CHARS):
-            found = [shingle_hashes(lower_words(t), words) for t in block["text"]]
-            total += np.bincount((np.concatenate(found) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        yield pd.DataFrame({"part": range(parts), "counts": [x.tobytes() for x in np.split(total, parts)]})
+            texts = [word_hashes(lower_words(t)) for t in block["text"]]
+            for row, found in zip(total, ([joined_hashes(h, words) for h in texts], texts)):
+                row += np.bincount((np.concatenate(found) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        yield pd.DataFrame({"part": range(parts), "counts": [x.tobytes() for x in np.split(total.ravel(), parts)]})
 
     def add(rows):
         total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
@@ -115,9 +116,22 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
 
     schema = "part int, counts binary"
     sketch = docs.select("text").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema)
-    rows = sorted(sketch.collect())  # CELLS numbers in all
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64) if rows else np.zeros(CELLS)
-    return np.log2(counts + 1).astype(np.uint8)
+    rows = sorted(sketch.collect())  # 2 x CELLS numbers in all
+    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64) if rows else np.zeros(2 * CELLS)
+    return (4 * np.log2(counts + 1)).astype(np.uint8)
+
+
+def _ranks(found: np.ndarray, at: np.ndarray, hashes: np.ndarray, common: np.ndarray, words: int) -> np.ndarray:
+    """Sortable numbers of a text's n-grams ``found`` at places ``at``, rarest first, the same in every text.
+
+    The n-grams' own cells tell which are very common.  In a large corpus all
+    other cells are about equally full, and the n-grams of rarer words go first.
+    """
+    words = min(words, len(hashes))
+    word = np.r_[0, np.cumsum(common[CELLS + (hashes % np.uint64(CELLS)).astype(np.int64)], dtype=np.int64)]
+    rarity = (word[at + words] - word[at]) // words
+    own = common[found % np.uint64(CELLS)].astype(np.uint64) >> np.uint64(2)
+    return (own << np.uint64(57)) | (rarity.astype(np.uint64) << np.uint64(49)) | (found >> np.uint64(15))
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -128,9 +142,10 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for block in blocks(frames, "text", BLOCK_CHARS):
             out = []
             for doc_id, text in zip(block["doc_id"], block["text"]):
-                found = np.unique(shingle_hashes(lower_words(text), words))
+                hashes = word_hashes(lower_words(text))
+                found, at = np.unique(joined_hashes(hashes, words), return_index=True)
                 n = len(found)
-                rank = (common.value[found % np.uint64(CELLS)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
+                rank = _ranks(found, at, hashes, common.value, words)
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 keys = np.partition(rank, first - 1)[:first] if n else rank
                 node = np.int64(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
@@ -160,10 +175,13 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
 
     Rare n-grams that bring the very same sets together say the same thing, so one of them is searched.
     """
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    members = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("node")), F.min("node"), F.max("node")]
-    groups = keys.groupBy("key").agg(*(m.alias(f"_m{k}") for k, m in enumerate(members))).filter("_m2 < _m3")
-    shared = groups.groupBy("_m0", "_m1", "_m2", "_m3").agg(F.min("key").alias("key")).select("key")
+    keys = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
+    groups = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"),
+    ).filter((F.col("size") > 2) | ((F.col("size") == 2) & (100 * F.col("low") >= percent * F.col("high"))))
+    shared = groups.groupBy("size", "members", "low", "high").agg(F.min("key").alias("key")).select("key")
+    keys = keys.select("key", "node")
     met = _meetings(stored(keys.join(stored(shared, "near-keys"), "key", "left_semi"), "near-met"), "key")
     rows = met.join(nodes.select("node", F.col("n_shingles").alias("n"), "point"), "node")
     rows = rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting")

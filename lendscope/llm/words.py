@@ -50,7 +50,11 @@ def mixed(a: np.ndarray) -> np.ndarray:
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     """Hashes of the word sequences of ``size`` words, in text order; a shorter
     text has one, its whole sequence, and a text without words none."""
-    h = word_hashes(words)
+    return joined_hashes(word_hashes(words), size)
+
+
+def joined_hashes(h: np.ndarray, size: int) -> np.ndarray:
+    """``shingle_hashes`` of the words with the hashes ``h``."""
     size = min(size, len(h))
     if not size:
         return h
