@@ -217,7 +217,7 @@ def merchant_signals(
 
     loans = recent_live_loans(wh_financings, as_of, policy)
     raw = events_until(collections, as_of)
-    events = distinct_events(raw)
+    events = distinct_events(raw.join(loans.select("financing_id"), "financing_id", "left_semi"))
     stats = loan_event_stats(events, loans, policy, hot=hot_loans(raw)).filter(F.col("post_events") > 0)
     revenue = partner_revenue(loans, partner_config).select("financing_id", "partner_revenue")
     p = distinct_profiles(profiles).select(
