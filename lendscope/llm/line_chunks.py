@@ -1,9 +1,10 @@
 """Removal of passages that many texts share, by chunks of lines with content-defined bounds.
 
-A hash that rolls over the hashes of neighbouring lines decides where a chunk
-ends, so a passage is cut alike wherever it stands in a text.  A long line is a
-chunk by itself.  Chunks whose hash turns up more than once are compared byte by
-byte, and all but the first of equal ones go.
+Every line starts a chunk and ends one, each just long enough to be removed, so
+the lines of a chunk alone decide its bounds and a passage is cut alike wherever
+it stands in a text.  The chunks overlap and reach both ends of any passage of
+their least size.  Chunks whose hash turns up more than once are compared byte by
+byte, and the lines of all but the first of equal ones go.
 """
 
 from __future__ import annotations
@@ -18,39 +19,40 @@ from pyspark.sql import functions as F
 from lendscope.llm.tables import read_table, stored
 from lendscope.llm.words import blocks, mixed, utf8, word_hashes
 
-WINDOW = 2  # lines that the rolling hash covers
-CUT = 2  # one window in so many ends a chunk; what is left of a passage is the lines before its first end
-LONG_LINE = 25  # words of a line that is a chunk by itself
-LEAST_WORDS = 20  # of a chunk that may be removed
+LONG_LINE = 25  # words of a line that may be removed by itself
+LEAST_WORDS = 20  # of several lines that may be removed
 BLOCK_CHARS = 2_000_000
 
 _CHUNKS = "hash long, doc_id long, start int, lines int, content binary"
+_STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
+_BACK = pow(_STEP, -1, 1 << 64)
 
 
-def chunks(text: str | None) -> list[tuple[int, int, int]]:
-    """``(hash, first line, lines)`` of the chunks of several lines, or of one long line, that may be removed."""
-    lines = utf8(text).split(b"\n")
-    own, words = word_hashes(lines), np.array([len(line.split()) for line in lines])
-    rolled = own.copy()
-    with np.errstate(over="ignore"):
-        for k in range(1, WINDOW):
-            rolled[k:] = mixed(rolled[k:]) + own[:-k]
-    is_long = words >= LONG_LINE
-    always = is_long | np.r_[is_long[1:], True]
-    ends = (mixed(rolled) % np.uint64(CUT) == 0) | always
-    out, start = [], 0
-    for end in (np.flatnonzero(ends) + 1).tolist():
-        if end - start == 1 and not always[start]:
-            continue  # a chunk has several lines
-        size = int(words[start:end].sum())
-        if size >= LEAST_WORDS and (end - start > 1 or is_long[start]):
-            total = np.uint64(0)
-            with np.errstate(over="ignore"):
-                for h in own[start:end]:
-                    total = mixed(total + h)
-            out.append((int(total.astype(np.int64)), start, end - start))
-        start = end
-    return out
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
+
+
+def chunks(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first lines and numbers of lines of all chunks of a text.
+
+    Chunks start and end with a line that has words, so a line lies in a bounded number of them.
+    """
+    words = np.array([len(line.split()) for line in lines])
+    at = np.flatnonzero(words)  # the lines with words
+    n, words = len(at), words[at]
+    before, place = np.r_[0, np.cumsum(words)], np.arange(n)
+    alone = words >= LONG_LINE
+    end = np.where(alone, place, np.maximum(np.searchsorted(before, before[:-1] + LEAST_WORDS) - 1, place + 1))
+    start = np.where(alone, place, np.minimum(np.searchsorted(before, before[1:] - LEAST_WORDS, "right") - 1, place - 1))
+    from_line, to_line = end < n, (start >= 0) & ~alone
+    spans = np.r_[place[from_line] * n + end[from_line], start[to_line] * n + place[to_line]]
+    spans = np.unique(spans) if to_line.any() else spans
+    if not len(spans):
+        return np.zeros(0, np.int64), spans, spans
+    first, last = at[spans // n], at[spans % n]
+    summed = np.r_[np.uint64(0), np.cumsum(word_hashes(lines) * _powers(_STEP, len(lines) - 1), dtype=np.uint64)]
+    hashes = mixed((summed[last + 1] - summed[first]) * _powers(_BACK, len(lines) - 1)[first])
+    return hashes.view(np.int64), first, last - first + 1
 
 
 def _chunk_table(docs: DataFrame, with_content: bool) -> DataFrame:
@@ -58,8 +60,8 @@ def _chunk_table(docs: DataFrame, with_content: bool) -> DataFrame:
         for block in blocks(frames, "text", BLOCK_CHARS):
             out = []
             for doc_id, text in zip(block["doc_id"], block["text"]):
-                lines = utf8(text).split(b"\n") if with_content else None
-                for code, start, n in chunks(text):
+                lines = utf8(text).split(b"\n")
+                for code, start, n in zip(*(x.tolist() for x in chunks(lines))):
                     out.append((code, doc_id, start, n, b"\n".join(lines[start : start + n]) if with_content else None))
             yield pd.DataFrame(out, columns=["hash", "doc_id", "start", "lines", "content"])
 
@@ -67,23 +69,35 @@ def _chunk_table(docs: DataFrame, with_content: bool) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk that equals an earlier one (by id, then line): ``doc_id``, ``start``, ``lines`` and ``first_id``."""
+    """Every chunk that equals an earlier one (by id, then line): ``doc_id``, ``start``, ``lines`` and ``first_id``.
+
+    A chunk that overlaps the first of its equals is part of it and stays.
+    """
     hashes = _chunk_table(docs, False).groupBy("hash").count().filter("count > 1").select("hash")
     suspects = _chunk_table(docs, True).join(stored(hashes, "chunk-hashes"), "hash", "left_semi")
     suspects = stored(suspects, "chunk-contents")
     place = F.struct("doc_id", "start")
     first = suspects.groupBy("hash", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     first = stored(first.filter("n > 1").drop("n"), "chunk-firsts")
-    return suspects.join(first, ["hash", "content"]).filter(place != F.col("first")).select(
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") < F.col("first.start") + F.col("lines"))
+    return suspects.join(first, ["hash", "content"]).filter(~is_first).select(
         "doc_id", "start", "lines", F.col("first.doc_id").alias("first_id")
     )
 
 
+def _enclosed(stays: np.ndarray, worded: np.ndarray) -> np.ndarray:
+    """Which lines have a removed line as the nearest one with words on both sides."""
+    at = np.flatnonzero(worded)
+    gone = np.r_[False, ~stays[at], False]
+    earlier = np.searchsorted(at, np.arange(len(stays)))
+    return gone[earlier] & gone[earlier + 1]
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, the ``text`` left, ``n_lines`` before, ``n_removed`` of them, and ``copied_from``,
-    the ids of the texts that keep what was removed.
+    the ids of the first texts with the removed passages.
 
-    A null text stays null and has no lines.  Rows repeated under one id count
+    Blank lines between removed ones go with them.  A null text stays null and has no lines.  Rows repeated under one id count
     as one text, each shortened alike.
     """
     spans = repeated_chunks(docs).groupBy("doc_id").agg(
@@ -98,6 +112,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 stays = np.ones(len(lines), bool)
                 for span in spans if spans is not None else ():
                     stays[span["start"] : span["start"] + span["lines"]] = False
+                if not stays.all():
+                    worded = np.array([bool(utf8(line).split()) for line in lines])
+                    stays &= worded | ~_enclosed(stays, worded)
                 left = None if text is None else "\n".join(line for line, s in zip(lines, stays) if s)
                 out.append((doc_id, left, len(lines), int((~stays).sum()), [] if origin is None else origin))
             yield pd.DataFrame(out, columns=["doc_id", "text", "n_lines", "n_removed", "copied_from"])

@@ -91,7 +91,22 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert got[3].text == "clean text\nof its own"
     assert got[4].text is None and got[4].n_lines == 0
     assert got[5].n_removed == 0
-    assert got[6].n_removed >= 6 and got[6].text.startswith("b\nc") and got[6].text.endswith("d")
+    assert got[6].n_removed == 12 and got[6].text == "b\nc\nd"
+
+
+def test_passages_go_whole_whatever_their_lines(spark):
+    rows, want = [], {}
+    for words in (1, 3, 5, 8, 20):
+        for k in range(6):
+            passage = [" ".join(f"p{words}x{k}x{i}x{j}" for j in range(words)) for i in range(-(-60 // words))]
+            passage.insert(2, "")
+            first = len(rows)
+            rows += [(first, "\n".join([f"a{first}", *passage, f"b{first}"])), (first + 1, "\n".join([f"c{first} d", *passage, f"e{first}"]))]
+            want |= {first: rows[first][1], first + 1: f"c{first} d\ne{first}"}
+    rows.append((len(rows), "\n".join(["again"] * 50)))  # repeats itself
+    want[len(rows) - 1] = "\n".join(["again"] * 20)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_chunks.without_repeats(docs).collect()} == want
 
 
 def test_empty_tables(no_documents):
