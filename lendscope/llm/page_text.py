@@ -2,14 +2,18 @@
 
 Tokens of a site's pages (tags in their place, and blocks of text) that occur
 equally often on every page have the same occurrence vector and form a class.  A
-class of several tokens found on many pages belongs to the site's template:
-classes nest, and between their tokens lie the slots that each page fills.  Text
-of the template and of slots that serve as menus, adverts, forms and the like
-goes; what fills the other slots is the page's text.
+class of several tokens found on several pages belongs to the site's template, and
+between its tokens lie the slots that each page fills.  Text of the template goes,
+also from within an article.  Names of elements are a further hint: they tell slots
+that serve as menus, adverts, forms and the like from those for the page's text.
+
+Copies of an article repeat its text as a template does.  But a template brings
+the frame of its pages, their outermost elements, and copies bring none of their
+own.
 
 An occurrence vector has one entry per page of a site, which may be a third of
-all pages.  It is never built: every page has a random number, and the sum of
-these, times the occurrences, tells vectors apart and adds up in any order.
+all pages.  It is never built: a hash of each page and the token's occurrences on
+it, all joined by exclusive or, tells vectors apart and adds up in any order.
 """
 
 from __future__ import annotations
@@ -19,7 +23,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -52,18 +55,22 @@ _APART_NAMES = re.compile(
     r"comments?|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|share|social|related|"
     r"recommended|widget|toolbar|pagination|search|form|contentinfo|complementary|navigation)(?:$|[\s_-])", re.I,
 )
+# such names of a page with a sidebar, or without one, say nothing about the element
+_OTHER_NAMES = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.I)
 _MAIN = {"article", "main"}
+_BY_NAME, _BY_ELEMENT = 1, 2  # what sets text apart
+_FRAME, _TAG, _TEXT, _MAIN_TEXT = range(4)  # kinds of tokens
 
 
-def page_blocks(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]]:
-    """A page's blocks of text and its tags.
+def page_blocks(page: str) -> tuple[list[tuple[str, str, bool, int]], list[tuple[str, int]]]:
+    """A page's blocks of text, and its tags with their depth.
 
     A block is its place (the open elements that structure the page), its text,
     whether it lies in an element for the main text, and whether it lies apart.
     """
     found, tags, parts = [], [], []
-    open_elements: list[tuple[str, bool, bool, str]] = [("", False, False, "")]
-    at = 0
+    open_elements: list[tuple[str, bool, int, str]] = [("", False, 0, "")]
+    at, has_main = 0, False
 
     def end_block():
         text = " ".join(html.unescape("".join(parts)).split())
@@ -100,12 +107,18 @@ def page_blocks(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]
                 _, main, apart, place = open_elements[-1]
             names = " ".join(n.strip("\"'") for n in _NAMES.findall(tag[3])) if tag[3] else ""
             inside = main or name in _MAIN
+            if inside and not has_main:
+                has_main = True
+                apart = apart if apart == _BY_ELEMENT else 0  # a name around the main text is the page's
             # an article's own header holds its title
-            aside = name in _APART and not (inside and name in ("header", "figure")) or bool(names and _APART_NAMES.search(names))
+            if name in _APART and not (inside and name in ("header", "figure")):
+                apart = _BY_ELEMENT
+            elif names and name not in ("html", "body") and _APART_NAMES.search(_OTHER_NAMES.sub("", names)):
+                apart = max(apart, _BY_NAME)
             below = f"{place}/{name}.{names}" if not main else place
-            open_elements.append((name, inside, apart or aside, below))
             if not main:
-                tags.append(below)
+                tags.append((below, len(open_elements)))
+            open_elements.append((name, inside, apart, below))
     end_block()
     return found, tags
 
@@ -114,10 +127,17 @@ def _code(token: str) -> int:
     return xxhash.xxh3_64_intdigest(token.encode("utf-8", "surrogatepass")) >> 1
 
 
+def _text_code(place: str, text: str, main: bool) -> int:
+    return _code(f"{place} {'main' if main else ''} {text}")
+
+
 def page_tokens(page: str) -> Counter:
-    """Occurrences of the tokens that a template may have: tags in their place, and text outside the article."""
+    """Occurrences of the tokens that a template may have, with their kind: tags in their place, and text."""
     found, tags = page_blocks(page)
-    return Counter([_code(t) for t in tags] + [_code(f"{place} {text}") for place, text, main, _ in found if not main])
+    return Counter(
+        [(_code(t), _FRAME if depth <= 2 else _TAG) for t, depth in tags]
+        + [(_text_code(place, text, main), _MAIN_TEXT if main else _TEXT) for place, text, main, _ in found]
+    )
 
 
 def site(url: str = "url"):
@@ -126,38 +146,48 @@ def site(url: str = "url"):
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``site`` and the ``template``: the tokens of its classes.  Takes ``site`` and ``html``."""
+    """``page`` and the text tokens it has of its site's template: ``framed``, of classes with the pages' frame, and ``others``.
+
+    Takes ``page``, ``site`` and ``html``.  Within an article only framed tokens count.
+    """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(frames, "html", BLOCK_CHARS):
-            sums: dict[tuple[str, int], list[int]] = {}
-            for host, page, number in zip(block["site"], block["html"], block["number"]):
-                for token, n in page_tokens(page or "").items():
-                    total = sums.setdefault((host, token), [0, 0])
-                    total[0] += 1
-                    total[1] = (total[1] + n * number) % (1 << 40)
-            yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=["site", "token", "pages", "vector"])
-
-    number = F.pmod(F.xxhash64("page_id", "html"), F.lit(1 << 40))
-    counted = pages.withColumn("number", number).select("site", "html", "number").mapInPandas(
-        count, "site string, token long, pages long, vector long"
-    )
-    tokens = counted.groupBy("site", "token").agg(
-        F.sum("pages").alias("pages"), (F.sum("vector") % (1 << 40)).alias("vector")
+            rows = [
+                (number, host, token, kind, n)
+                for number, host, page in zip(block["page"], block["site"], block["html"])
+                for (token, kind), n in page_tokens(page or "").items()
+            ]
+            yield pd.DataFrame(rows, columns=["page", "site", "token", "kind", "n"])
+
+    tokens = stored(
+        pages.select("page", "site", "html").mapInPandas(count, "page long, site string, token long, kind int, n int"), "page-tokens"
     )
+    often = tokens.groupBy("site", "token", "kind").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")
+    ).filter(F.col("pages") >= LEAST_PAGES)
     sizes = pages.groupBy("site").agg(F.count(F.lit(1)).alias("of"))
-    often = stored(tokens.filter(F.col("pages") >= LEAST_PAGES), "page-tokens").join(sizes, "site")
-    often = often.filter(F.col("pages") >= LEAST_SHARE * F.col("of"))  # so a site has few classes, whatever its size
-    classes = often.groupBy("site", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
-    return classes.filter(F.size("tokens") >= LEAST_TOKENS).groupBy("site").agg(
-        F.flatten(F.collect_list("tokens")).alias("template")
+    often = stored(often.join(sizes, "site").filter(F.col("pages") >= LEAST_SHARE * F.col("of")), "page-often")
+    classes = often.groupBy("site", "pages", "vector").agg(
+        F.count(F.lit(1)).alias("tokens"), (F.min("kind") == _FRAME).alias("is_framed")
+    ).filter(F.col("tokens") >= LEAST_TOKENS)
+    of_template = often.filter(F.col("kind") >= _TEXT).join(classes, ["site", "pages", "vector"])
+    of_template = of_template.filter(F.col("is_framed") | (F.col("kind") == _TEXT)).select("site", "token", "is_framed")
+    found = tokens.filter(F.col("kind") >= _TEXT).select("page", "site", "token").join(stored(of_template, "page-templates"), ["site", "token"])
+    return found.groupBy("page").agg(
+        F.collect_set(F.when(F.col("is_framed"), F.col("token"))).alias("framed"),
+        F.collect_set(F.when(~F.col("is_framed"), F.col("token"))).alias("others"),
     )
 
 
-def slot_text(page: str, template: set[int]) -> str:
+def slot_text(page: str, framed: set[int], others: set[int]) -> str:
     """What fills the slots for text, one block per line."""
     found, _ = page_blocks(page)
-    rest = [(text, main) for place, text, main, apart in found if not apart and (main or _code(f"{place} {text}") not in template)]
-    return "\n".join(text for text, main in rest if main or not any(m for _, m in rest))
+    found = [(_text_code(place, text, main), text, main) for place, text, main, apart in found if not apart]
+    rest = [(code, text, main) for code, text, main in found if code not in framed]
+    if any(main for *_, main in found):
+        # an article that all pages of a site repeat is no template
+        return "\n".join(text for _, text, main in rest if main) or "\n".join(text for _, text, main in found if main)
+    return "\n".join(text for code, text, _ in rest if code not in others)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -166,20 +196,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     A null or empty page has no text; a site with few pages has no template and
     is judged by its elements alone.  Repeated rows give repeated results.
     """
-    pages = pages.select("page_id", "url", "html", site().alias("site"))
-    known = stored(templates(pages), "page-templates")
+    pages = pages.select("page_id", "url", "html", site().alias("site"), F.xxhash64("page_id", "html").alias("page"))
+    known = stored(templates(pages), "page-known")
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(frames, "html", BLOCK_CHARS):
             texts = [
-                slot_text(page or "", set() if template is None else set(np.asarray(template).tolist()))
-                for page, template in zip(block["html"], block["template"])
+                slot_text(page or "", *(set() if tokens is None else set(tokens.tolist()) for tokens in known_tokens))
+                for page, *known_tokens in zip(block["html"], block["framed"], block["others"])
             ]
             yield pd.DataFrame({
                 "page_id": block["page_id"], "url": block["url"], "text": texts, "n_chars": [len(t) for t in texts]
             })
 
-    return pages.join(known, "site", "left").select("page_id", "url", "html", "template").mapInPandas(
+    return pages.join(known, "page", "left").select("page_id", "url", "html", "framed", "others").mapInPandas(
         extract, "page_id long, url string, text string, n_chars long"
     )
 

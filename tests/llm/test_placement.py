@@ -111,3 +111,16 @@ def test_page_text(spark):
     assert all(got[i].text == f"Story {i} & more goes on\nEnd {i}" for i in range(8))
     assert got[90].text == got[91].text == "" and got[91].n_chars == 0
     assert got[92].text == "A\nbc"
+
+
+def _page_texts(spark, pages):
+    rows = [(i, "http://site.example/", page) for i, page in enumerate(pages)]
+    return {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_template_text_within_articles_goes_and_copied_articles_stay(spark):
+    # made-up pages of one site; the last six have copies of one article
+    page = "<html><body class='has-sidebar'><div class='with-nav'><article><h1>{0}</h1><p>Read our terms</p><p>{1}</p></article></div></body></html>"
+    copied = "One</p><p>Two</p><p>Three</p><p>Four"
+    got = _page_texts(spark, [page.format(f"Title {i}", f"Story {i}") for i in range(9)] + [page.format("Copied", copied)] * 6)
+    assert got == {i: f"Title {i}\nStory {i}" for i in range(9)} | {i: "Copied\nOne\nTwo\nThree\nFour" for i in range(9, 15)}
