@@ -9,7 +9,8 @@ that serve as menus, adverts, forms and the like from those for the page's text.
 
 Copies of an article repeat its text as a template does.  But a template brings
 the frame of its pages, their outermost elements, and copies bring none of their
-own.
+own.  Where a layout of some pages has no frame of its own either, its text is told
+from a copied text by being the smaller part of the page.
 
 An occurrence vector has one entry per page of a site, which may be a third of
 all pages.  It is never built: a hash of each page and the token's occurrences on
@@ -33,7 +34,6 @@ from lendscope.llm.words import blocks
 
 LEAST_PAGES = 4  # of a site that share a class
 LEAST_TOKENS = 3  # in a class
-LEAST_SHARE = 0.3  # of a site's pages that have the class
 BLOCK_CHARS = 2_000_000
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -165,8 +165,7 @@ def templates(pages: DataFrame) -> DataFrame:
     often = tokens.groupBy("site", "token", "kind").agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")
     ).filter(F.col("pages") >= LEAST_PAGES)
-    sizes = pages.groupBy("site").agg(F.count(F.lit(1)).alias("of"))
-    often = stored(often.join(sizes, "site").filter(F.col("pages") >= LEAST_SHARE * F.col("of")), "page-often")
+    often = stored(often, "page-often")
     classes = often.groupBy("site", "pages", "vector").agg(
         F.count(F.lit(1)).alias("tokens"), (F.min("kind") == _FRAME).alias("is_framed")
     ).filter(F.col("tokens") >= LEAST_TOKENS)
@@ -187,7 +186,9 @@ def slot_text(page: str, framed: set[int], others: set[int]) -> str:
     if any(main for *_, main in found):
         # an article that all pages of a site repeat is no template
         return "\n".join(text for _, text, main in rest if main) or "\n".join(text for _, text, main in found if main)
-    return "\n".join(text for code, text, _ in rest if code not in others)
+    own = [text for code, text, _ in rest if code not in others]
+    is_copy = 2 * sum(map(len, own)) < sum(len(text) for _, text, _ in rest)
+    return "\n".join([text for _, text, _ in rest] if is_copy else own)
 
 
 def main_text(pages: DataFrame) -> DataFrame:

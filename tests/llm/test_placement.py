@@ -124,3 +124,12 @@ def test_template_text_within_articles_goes_and_copied_articles_stay(spark):
     copied = "One</p><p>Two</p><p>Three</p><p>Four"
     got = _page_texts(spark, [page.format(f"Title {i}", f"Story {i}") for i in range(9)] + [page.format("Copied", copied)] * 6)
     assert got == {i: f"Title {i}\nStory {i}" for i in range(9)} | {i: "Copied\nOne\nTwo\nThree\nFour" for i in range(9, 15)}
+
+
+def test_layouts_of_few_pages_are_templates_and_copied_pages_are_not(spark):
+    # made-up pages of one site in five layouts, and copies of one page
+    page = "<html><body><div>{0} menu</div><div>{0} notice</div><p>{1}</p><div>{0} footer</div></body></html>"
+    stories = [f"Story {i} is longer than what stands around it on the page" for i in range(25)]
+    copied = "<html><body><p>One</p><p>Two</p><p>Three</p></body></html>"
+    got = _page_texts(spark, [page.format("ABCDE"[i % 5], story) for i, story in enumerate(stories)] + [copied] * 4)
+    assert got == dict(enumerate(stories)) | {i: "One\nTwo\nThree" for i in range(25, 29)}
