@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import read_table, stored
+from lendscope.llm.tables import read_table, stored, with_row_keys
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HEAD_CHARS = 64
@@ -53,16 +53,14 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose equal text stays under a larger id, columns as they came.
+    """``docs`` with one row of each group of equal texts, the one of the largest id, columns as they came.
 
-    Rows that repeat both id and text cannot be told apart and all stay.
+    Of rows that repeat this id too, any one stays.
     """
-    groups = copy_groups(docs, id_col, text_col).select(
-        F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep")
-    )
-    keyed = docs.withColumn("_sha", digest(F.col(text_col)))
-    kept = keyed.join(groups, "_sha", "left").filter(F.col("_keep").isNull() | (F.col(id_col) == F.col("_keep")))
-    return kept.select(*docs.columns)
+    rows = with_row_keys(docs, "copy-rows")
+    hashed = rows.select("_row", F.col(id_col).alias("_id"), digest(F.col(text_col)).alias("_sha"))
+    kept = hashed.groupBy("_sha").agg(F.max(F.struct("_id", "_row"))["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

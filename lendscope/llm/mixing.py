@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import numbered, read_table, stored
+from lendscope.llm.tables import numbered, read_table, stored, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 1000  # documents that meet in one group
@@ -83,20 +83,20 @@ def _meeting(seed: int, level: int, last: bool):
     return meet
 
 
-def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 0, also: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (``doc_id``, ``source``, ``size``) with ``source_size``, ``target`` and ``copies``.
 
-    Documents of size 0 add nothing and get the whole copies alone.  A null
+    Columns named in ``also`` come along.  Documents of size 0 add nothing and get the whole copies alone.  A null
     source is a source; an empty table gives an empty mix.  Draws depend on the
     seed and the documents only, so reruns agree.
     """
-    docs = stored(docs.select("doc_id", "source", "size"), "mix-sizes")
+    docs = stored(docs.select(*also, "doc_id", "source", "size"), "mix-sizes")
     targets = stored(source_targets(docs), "mix-targets")
     rate = F.least(F.lit(float(MOST)), F.col("target") / F.col("source_size"))
     whole = F.floor(F.when(F.col("size") > 0, rate).otherwise(0) + _SETTLED)
     facts = targets.withColumnRenamed("source", "_source")
     rows = docs.join(facts, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", "source_no", whole.alias("whole"),
+        *also, "doc_id", "source", "size", "source_size", "target", "source_no", whole.alias("whole"),
         F.greatest(F.when(F.col("size") > 0, rate - whole).otherwise(0), F.lit(0)).cast("double").alias("part"),
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("docs") / GROUP)).alias("group_no"),
     )
@@ -116,7 +116,7 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     for more in done[1:]:
         settled = settled.unionByName(more)
     copies = (F.col("whole") + F.col("part")).cast("int")
-    return settled.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return settled.select(*also, "doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def word_count(text="text"):
@@ -134,7 +134,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_to_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix by words takes it, columns as they came.
 
-    Needs distinct ids: a repeated id would meet itself."""
-    copies = mix(docs.select("doc_id", "source", word_count().alias("size"))).filter("copies > 0")
-    copies = copies.select(F.col("doc_id").alias("_id"), F.explode(F.expr("sequence(1, copies)")).alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == copies["_id"]).select(*[docs[c] for c in docs.columns])
+    Rows of one id, or of none, are documents of their own."""
+    rows = with_row_keys(docs, "mix-rows")
+    own_id = F.xxhash64("doc_id", "text").alias("doc_id")
+    copies = mix(rows.select("_row", own_id, "source", word_count().alias("size")), also=("_row",)).filter("copies > 0")
+    copies = copies.select("_row", F.explode(F.expr("sequence(1, copies)")).alias("_copy"))
+    return rows.join(copies, "_row").select(*docs.columns)

@@ -24,6 +24,11 @@ def test_only_ascii_letters_change_case(spark):
     assert [r.doc_id for r in exact_dedup.without_copies(docs).orderBy("doc_id").collect()] == [2, 3]
 
 
+def test_one_of_repeated_rows_stays(spark):
+    docs = spark.createDataFrame([(1, "a b")] * 5 + [(2, "c")] + [(None, "d")] * 2, "doc_id long, text string")
+    assert sorted(r.text for r in exact_dedup.without_copies(docs).collect()) == ["a b", "c", "d"]
+
+
 def _families(docs, words, percent):
     sets = {}
     for r in docs.collect():

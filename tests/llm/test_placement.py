@@ -42,6 +42,12 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert sorted(got) == sorted(mixing.mix(docs.repartition(7)).collect())
 
 
+def test_rows_of_one_id_or_none_are_mixed_alone(spark):
+    rows = [(1, "a b", "s")] * 4 + [(None, f"c{i} d", "s") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(mixing.repeated_to_mix(docs).collect(), key=str) == sorted(docs.collect(), key=str)
+
+
 def test_token_ids_equal_the_vocabulary_files():
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
