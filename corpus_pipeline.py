@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the stage before kept, as a stored table:
-documents without a clear language go, then exact copies, then near duplicates;
+documents in no language go, then exact copies, then near duplicates;
 what stays is mixed to the sources' target weights and packed into sequences.
 """
 

@@ -179,9 +179,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def in_known_language(docs: DataFrame, at_least: float = 0.5) -> DataFrame:
-    """``docs`` whose main language holds ``at_least`` that share of the text, columns as they came.
-
-    Texts without a letter and even mixtures go."""
-    found = docs.withColumn("_found", language_of(docs.sparkSession, train(docs))("text"))
-    return found.filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= at_least)).drop("_found")
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` whose text is in a known language or any mixture of them, columns as they came.
+
+    Texts without a letter go.  Without any labelled row to learn from, all others stay."""
+    model = train(docs)
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_of(docs.sparkSession, model)("text"))
+    return found.filter(F.col("_found.lang_pred") != UNKNOWN).drop("_found")

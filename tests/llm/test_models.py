@@ -41,6 +41,17 @@ def test_mixture_shares(two_languages):
     assert not share[3].any()
 
 
+def test_mixtures_and_unlabelled_texts_stay(spark):
+    # made-up languages of different letters
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60)) for letters in ("abcd", "efgh", "ijkl")]
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(zip(texts, ("aa", "bb", "cc")))]
+    rows += [(3, " ".join(texts), None), (4, "12 !?", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for known in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(r.doc_id for r in language.in_known_language(known).collect()) == [0, 1, 2, 3]
+
+
 def test_texts_without_letters_and_without_a_model(spark, documents, no_documents):
     predict = language.language_of(spark, language.train(documents))
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
