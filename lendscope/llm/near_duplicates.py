@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
-from lendscope.llm.tables import read_table, stored
+from lendscope.llm.tables import read_table, stored, with_row_keys
 from lendscope.llm.words import blocks, joined_hashes, lower_words, shingle_hashes, word_hashes
 
 GROUPS = 128  # random texts of up to about a hundred times as many n-grams fail the bound
@@ -272,9 +272,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def first_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one text of each group of near duplicates, the one of the smallest id, columns as they came."""
-    found = near_duplicates(docs, words, percent).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with one text of each group of near duplicates, the one of the smallest id, columns as they came.
+
+    Rows without an id are texts like others, and stay where no row of their group has one."""
+    rows = with_row_keys(docs, "near-rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    ids = rows.select("_row", F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_id"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row").groupBy("component_id")
+    first = groups.agg(F.min(F.struct("_no_id", "_id", "_row"))["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

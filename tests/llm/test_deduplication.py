@@ -59,6 +59,14 @@ def test_near_duplicates_equal_all_pairs(documents):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _families(documents, words, percent)
 
 
+def test_texts_without_an_id_stay(spark):
+    near = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "one of its own"), (None, "another text"), (None, near), (9, f"{near} x"), (4, f"{near} y"), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.first_of_each(docs).collect()
+    assert sorted(r.text for r in got) == ["", "another text", "one of its own", f"{near} y"]
+
+
 def test_large_families_are_split_and_stay_whole(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "MEETING", 2)
     got = near_duplicates.near_duplicates(documents, 3, 60).collect()
