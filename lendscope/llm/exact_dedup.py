@@ -27,18 +27,12 @@ def digest(text: Column) -> Column:
     return F.sha2(ascii_lower(text), 256)
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per group of two or more equal texts: ``text_sha256``, ``keep_id``
-    (the largest id) and ``group_size``.
-
-    Texts are equal when identical after lower-casing A-Z.  Null texts equal
-    empty ones; an empty table gives no groups.  Rows repeated under one id
-    each count in ``group_size``.
-    """
+def _with_company(docs: DataFrame, text_col: str, **keys: str) -> DataFrame:
+    """``keys`` and ``text_sha256`` of the rows that share length and first characters with others."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     head = F.xxhash64(ascii_lower(F.substring(text, 1, HEAD_CHARS)))
     rows = docs.select(
-        F.col(id_col).alias("_id"), F.octet_length(text).alias("_bytes"), head.alias("_head"), text.alias("_text")
+        *(F.col(c).alias(k) for k, c in keys.items()), F.octet_length(text).alias("_bytes"), head.alias("_head"), text.alias("_text")
     )
     shared = F.col("count") > 1
     lengths = stored(rows.groupBy("_bytes").count().filter(shared).select("_bytes"), "copy-lengths")
@@ -47,7 +41,19 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .groupBy("_bytes", "_head").count().filter(shared).select("_bytes", "_head"),
         "copy-heads",
     )
-    full = rows.join(heads, ["_bytes", "_head"], "left_semi").select("_id", digest(F.col("_text")).alias("text_sha256"))
+    full = rows.join(heads, ["_bytes", "_head"], "left_semi")
+    return full.select(*keys, digest(F.col("_text")).alias("text_sha256"))
+
+
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per group of two or more equal texts: ``text_sha256``, ``keep_id``
+    (the largest id) and ``group_size``.
+
+    Texts are equal when identical after lower-casing A-Z.  Null texts equal
+    empty ones; an empty table gives no groups.  Rows repeated under one id
+    each count in ``group_size``.
+    """
+    full = _with_company(docs, text_col, _id=id_col)
     groups = full.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return stored(groups.filter(F.col("group_size") > 1), "copy-groups")
 
@@ -58,9 +64,10 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Of rows that repeat this id too, any one stays.
     """
     rows = with_row_keys(docs, "copy-rows")
-    hashed = rows.select("_row", F.col(id_col).alias("_id"), digest(F.col(text_col)).alias("_sha"))
-    kept = hashed.groupBy("_sha").agg(F.max(F.struct("_id", "_row"))["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    hashed = stored(_with_company(rows, text_col, _row="_row", _id=id_col), "copy-hashes")
+    kept = hashed.groupBy("text_sha256").agg(F.max(F.struct("_id", "_row"))["_row"].alias("_row"))
+    dropped = hashed.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
