@@ -21,7 +21,7 @@ from lendscope.llm.words import blocks, utf8
 
 SYMBOLS = b"#*$%&|<>"
 TRAIN_TEXTS = 2000  # labelled texts the field is fitted to, at most
-TRAIN_LINES = 48  # lines of each, at most
+TRAIN_LINES = 48  # lines of a sequence; longer texts are cut into several
 LEAST_CONTENT = 0.5  # share of characters in content lines of a text that stays
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] |
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            lines = [_worded_lines(t)[:TRAIN_LINES] for t in frame["text"]]
+            lines = [_worded_lines(t) for t in frame["text"]]
             found = [np.array([line_features(x) for x in own]).tobytes() for own in lines]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "quality": frame["quality"], "features": found})
 
@@ -156,11 +156,13 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] |
     good = found["quality"].to_numpy()[use] == 1
     if good.all() or not good.any():
         return None
-    each = [x for x in each if len(x)]
-    padded = np.zeros((len(each), TRAIN_LINES, N_FEATURES))
-    for k, x in enumerate(each):
+    cut = [
+        (x[k : k + TRAIN_LINES], is_good) for x, is_good in zip((x for x in each if len(x)), good) for k in range(0, len(x), TRAIN_LINES)
+    ]
+    padded = np.zeros((len(cut), TRAIN_LINES, N_FEATURES))
+    for k, (x, _) in enumerate(cut):
         padded[k, : len(x)] = x
-    lengths = np.array([len(x) for x in each])
+    lengths, good = np.array([len(x) for x, _ in cut]), np.array([is_good for _, is_good in cut])
     return fit_field(padded, np.repeat(good[:, None], TRAIN_LINES, axis=1), lengths)
 
 

@@ -137,3 +137,14 @@ def test_junk_goes_and_prose_stays(spark):
     field = line_labels.train(docs, known)
     assert {r.doc_id: r.kept for r in line_labels.judge(docs, field).collect()} == {i: i % 2 == 0 for i in range(60)}
     assert line_labels.train(docs, known.filter("quality = 1")) is None
+
+
+def test_ends_of_long_texts_are_learned(spark):
+    rng = random.Random(6)
+    prose = [" ".join("".join(rng.choice("abcdeioust") for _ in range(6)) for _ in range(12)) + "." for _ in range(90)]
+    junk = [f"### {i} | $$$ | ###" for i in range(40)]
+    rows = [(i, "\n".join(prose[:50] + (prose[50:] if i % 2 else junk)), i % 2) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = line_labels.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    features = np.array([line_labels.line_features(line.encode()) for line in junk])
+    assert not line_labels.content_lines(features, field).any()
