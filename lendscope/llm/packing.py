@@ -26,7 +26,7 @@ from lendscope.llm.words import blocks
 STEP = 8  # tokens per length class: at most STEP - 1 tokens of padding per piece
 END_ID = 1
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, width int"
+PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def _best_pattern(prices: np.ndarray, widths: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -89,53 +89,70 @@ def cutting_plan(widths: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     return plan
 
 
-def _token_pieces(docs: DataFrame, folder: str, length: int) -> DataFrame:
+def token_pieces(docs: DataFrame, folder: str, length: int, end_id: int, short_first: bool = False) -> DataFrame:
+    """Each document's token ids and ``end_id`` in pieces of ``length``, of which the last, or the first, may be shorter."""
+
     def cut(frames):
         for block in blocks(frames, "text", 2_000_000):
             out = []
             for doc_id, text in zip(block["doc_id"], block["text"]):
-                ids = np.append(token_ids(text, folder), END_ID).astype("<u4")
-                for start in range(0, len(ids), length):
-                    piece = ids[start : start + length]
-                    out.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), -(-len(piece) // STEP)))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "width"])
+                ids = np.append(token_ids(text, folder), end_id).astype("<u4")
+                ahead = -len(ids) % length if short_first else 0  # what the first piece lacks
+                for number in range(-(-len(ids) // length)):
+                    start = max(number * length - ahead, 0)
+                    piece = ids[start : (number + 1) * length - ahead]
+                    out.append((doc_id, number, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    # as text, large ids keep their digits beside null ones
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return rows.mapInPandas(cut, PIECES).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
-def pack(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:
-    """One row per piece of each document, with its ``sequence_id`` and ``offset`` there.
+def placed(ranked: DataFrame, histogram: list[tuple[int, int, int]], plan: list[tuple[int, np.ndarray]]) -> DataFrame:
+    """``ranked`` with the ``sequence_id`` and ``offset`` that the plan gives each piece.
 
-    Every row of ``docs`` is packed by itself, so repeated rows give repeated
-    pieces.  A null or empty text is the end token alone.  ``length`` is a
-    multiple of ``STEP``.
+    ``histogram`` holds each ``width`` with its number of pieces and the first
+    one's ``position``; ``plan`` says how many sequences hold how many pieces of each width.
     """
-    spark = docs.sparkSession
-    pieces = stored(_token_pieces(docs, tokenizer_dir, length), "pack-pieces")  # ranking reads its input twice
-    ranked, _ = numbered(pieces, ["width", "doc_id", "start"], "pack-order")
-    histogram = sorted(ranked.groupBy("width").agg(F.count(F.lit(1)), F.min("position")).collect())
-    widths, demand = (np.array([int(r[k]) for r in histogram], int) for k in (0, 1))
-    rows, used, sequence = [], np.zeros(len(widths), int), 0
-    for times, pattern in cutting_plan(widths, demand, length // STEP):
+    rows, used, sequence = [], np.zeros(len(histogram), int), 0
+    for times, pattern in plan:
         before = 0
         for j in np.flatnonzero(pattern):
             first = int(histogram[j][2] + used[j])
-            rows.append((int(widths[j]), first, first + times * int(pattern[j]), int(pattern[j]), sequence, before))
+            rows.append((int(histogram[j][0]), first, first + times * int(pattern[j]), int(pattern[j]), sequence, before))
             used[j] += times * pattern[j]
             before += int(pattern[j])
         sequence += times
-    plan = spark.createDataFrame(rows, "width int, first long, past long, each int, sequence long, before int")
+    runs = ranked.sparkSession.createDataFrame(rows, "width int, first long, past long, each int, sequence long, before int")
     here = (F.col("position") >= F.col("first")) & (F.col("position") < F.col("past"))
-    placed = ranked.join(F.broadcast(plan), "width").filter(here)
     turn = F.col("position") - F.col("first")
-    placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor(turn / F.col("each"))).withColumn(
+    found = ranked.join(F.broadcast(runs), "width").filter(here)
+    found = found.withColumn("sequence_id", F.col("sequence") + F.floor(turn / F.col("each"))).withColumn(
         "_place", F.col("before") + turn % F.col("each")
     )
     earlier = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("length").over(earlier), F.lit(0))
-    return placed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset.alias("offset")
-    )
+    return found.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+
+
+def ranked_by_width(pieces: DataFrame, purpose: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The pieces with their ``position`` in the order of ``width``, and the histogram of widths."""
+    ranked, _ = numbered(pieces, ["width", "doc_id", "start"], purpose)
+    return ranked, sorted(ranked.groupBy("width").agg(F.count(F.lit(1)), F.min("position")).collect())
+
+
+def pack(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:
+    """One row per piece of each document, with its ``sequence_id`` and ``offset`` there.
+
+    Every row of ``docs`` is packed by itself, so repeated rows give repeated
+    pieces.  A null or empty text is the end token alone.  ``length`` is a
+    multiple of ``STEP``.
+    """
+    pieces = token_pieces(docs, tokenizer_dir, length, END_ID).withColumn("width", F.ceil(F.col("length") / STEP).cast("int"))
+    ranked, histogram = ranked_by_width(stored(pieces, "pack-pieces"), "pack-order")  # ranking reads its input twice
+    widths, demand = (np.array([int(r[k]) for r in histogram], int) for k in (0, 1))
+    out = placed(ranked, histogram, cutting_plan(widths, demand, length // STEP))
+    return out.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

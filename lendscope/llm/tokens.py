@@ -8,11 +8,13 @@ import os
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # split pattern of the vocabulary, as published with it
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SAME_VOCABULARY = "byte_bpe_50k.json"
 
 
 @functools.cache
@@ -25,6 +27,17 @@ def encoding(folder: str) -> tiktoken.Encoding:
     )
 
 
+@functools.cache
+def patient_encoding(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, SAME_VOCABULARY))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
-    """The text's token ids as unsigned 32-bit numbers; a null text has none."""
-    return encoding(folder).encode_to_numpy(text or "", allowed_special="all")
+    """The text's token ids as unsigned 32-bit numbers; a null text has none.
+
+    The fast encoder gives up on a million blanks in a row; the slower one of the same vocabulary does not.
+    """
+    try:
+        return encoding(folder).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        return np.array(patient_encoding(folder).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendscope.llm import mixing, packing, page_text, sharding
+from lendscope.llm import exact_fit, mixing, packing, page_text, sharding
 from lendscope.llm.tables import numbered
 from lendscope.llm.tokens import token_ids
 
@@ -102,6 +102,7 @@ def test_empty_tables_are_placed(no_documents):
     assert sharding.hilbert_shards(no_documents, ["source"], ["n_chars"], ["doc_id"], 4).count() == 0
     assert packing.pack(no_documents, os.environ["TOKENIZER_DIR"]).count() == 0
     assert mixing.repeated_to_mix(no_documents).count() == 0
+    assert exact_fit.pack_whole(no_documents, os.environ["TOKENIZER_DIR"]).count() == 0
 
 
 def test_page_text(spark):
@@ -139,3 +140,41 @@ def test_layouts_of_few_pages_are_templates_and_copied_pages_are_not(spark):
     copied = "<html><body><p>One</p><p>Two</p><p>Three</p></body></html>"
     got = _page_texts(spark, [page.format("ABCDE"[i % 5], story) for i, story in enumerate(stories)] + [copied] * 4)
     assert got == dict(enumerate(stories)) | {i: "One\nTwo\nThree" for i in range(25, 29)}
+
+
+def test_whole_documents_fill_sequences(documents):
+    folder = os.environ["TOKENIZER_DIR"]
+    pieces = exact_fit.pack_whole(documents, folder, length=128).toPandas()
+    sequences = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
+    assert (sequences["length"].sum() <= 128).all()
+    assert all((g["length"].cumsum() - g["length"] == g["offset"]).all() for _, g in sequences)
+    assert len(pieces[["doc_id", "piece"]]) == sum(-(-(len(token_ids(r.text, folder)) + 1) // 128) for r in documents.collect())
+    for r in documents.dropDuplicates(["doc_id"]).collect():
+        ids = np.append(token_ids(r.text, folder), exact_fit.END_ID).astype("<u4")
+        own = pieces[pieces["doc_id"] == r.doc_id].drop_duplicates(["piece"]).sort_values("piece")
+        assert list(own["piece"]) == list(range(len(own))) and (own["length"][1:] == 128).all()
+        assert own["length"].sum() == len(ids) and list(own["start"]) == list(own["length"].cumsum() - own["length"])
+        assert all(zlib.crc32(ids[p.start : p.start + p.length].tobytes()) == p.ids_crc32 for p in own.itertuples())
+
+
+def test_complements_fill_to_the_last_token():
+    widths, counts = np.array([10, 20, 30, 34, 50, 60, 70, 90]), np.array([60, 10, 10, 10, 10, 10, 10, 10])
+    plan = exact_fit.fitting_plan(widths, counts, 100)
+    assert (sum(n * p for n, p in plan) == counts).all() and all(p @ widths <= 100 for _, p in plan)
+    assert sum(n for n, _ in plan) == -(-int(widths @ counts) // 100)
+    rng = np.random.default_rng(3)
+    for most in (2, 1000):
+        widths = np.unique(rng.integers(1, 513, 200))
+        counts = rng.integers(1, most, len(widths))
+        plan = exact_fit.fitting_plan(widths, counts, 512)
+        assert (sum(n * p for n, p in plan) == counts).all() and all(p @ widths <= 512 for _, p in plan)
+        assert sum(n for n, _ in plan) <= max(widths @ counts / 512, counts[widths > 256].sum()) * 1.1 + 2
+
+
+def test_long_blanks_and_large_ids_beside_null(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    rows = [(2**60 + 1, " " * 1_500_000), (None, "\n" * 1_500_000), (2**60 + 3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = packing.pack(docs, folder).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id for r in got} == {r[0] for r in rows} and sum(r.n for r in got) == sum(len(token_ids(r[1], folder)) + 1 for r in rows)
+    assert exact_fit.pack_whole(docs, folder).select("doc_id").distinct().count() == 3
