@@ -41,8 +41,7 @@ def stream_path(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+def with_defaults(df: DataFrame, name: str) -> DataFrame:
     defaults = OPERATIONAL_DEFAULTS.get(name)
     if defaults:
         types = {f.name: f.dataType for f in df.schema.fields}
@@ -52,6 +51,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return with_defaults(spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name)), name)
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:

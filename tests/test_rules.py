@@ -265,3 +265,19 @@ def test_first_arrival_matches_brute_force_on_random_rows(spark):
             want[key] = (rank, r[0])
     got = {(r.merchant_id, r.sale_date): r.id for r in first_arrival(sales_rows(spark, rows)).collect()}
     assert got == {k: v[1] for k, v in want.items()}
+
+
+def test_denials_for_the_rating_alone_have_no_reason(spark):
+    floors = dict(months_on_platform=24, gross_sales_monthly=D(50000), refund_rate=0.01, customer_rating=4.9, zero_sales_days_last_90d=0)
+    cases = {
+        "good": ({}, "APPROVED", None),
+        "rating": (dict(customer_rating=3.9), "DENIED", None),
+        "no rating": (dict(customer_rating=None), "DENIED", None),
+        "rating and gaps": (dict(customer_rating=3.9, zero_sales_days_last_90d=9), "DENIED", "irregular_sales_pattern"),
+        "all": (dict(customer_rating=1.0, refund_rate=0.9, months_on_platform=1), "DENIED", "insufficient_sales_history"),
+    }
+    names = ["merchant_id", "merchant_name", "submitted_at", *floors]
+    types = "merchant_id string, merchant_name string, submitted_at timestamp, months_on_platform int, gross_sales_monthly decimal(18,2), refund_rate double, customer_rating double, zero_sales_days_last_90d int"
+    applicants = [tuple((dict(merchant_id=k, merchant_name=k) | floors | changed).get(c) for c in names) for k, (changed, _, _) in cases.items()]
+    got = ledger.underwrite(spark.createDataFrame(applicants, types), spark.createDataFrame([], "merchant_id string")).collect()
+    assert {r.merchant_id: (r.status, r.denial_reason) for r in got} == {k: (s, r) for k, (_, s, r) in cases.items()}
