@@ -7,10 +7,11 @@ import inspect
 from collections.abc import Callable
 
 from lendscope.plans import closes, cohorts, kpis, ledger, messaging, portfolio, quality, reports, signals
+from lendscope.streaming import balances
 from lendscope.streaming import closes as streamed_closes
 from lendscope.streaming import jobs as streams
 
-_MODULES = (portfolio, kpis, cohorts, signals, quality, ledger, messaging, reports, streams, closes, streamed_closes)
+_MODULES = (portfolio, kpis, cohorts, signals, quality, ledger, messaging, reports, streams, closes, streamed_closes, balances)
 
 
 def jobs() -> dict[str, Callable]:
