@@ -13,6 +13,9 @@ from dataclasses import dataclass, field
 # passes another one.
 DEFAULT_REPORT_DATE = dt.date(2024, 6, 30)
 
+# The sales ledger begins here; what older loans repaid before is unknown.
+LEDGER_START = dt.date(2023, 4, 1)
+
 # Loan statuses.
 ACTIVE, PAID, PAUSED = "ACTIVE", "PAID", "PAUSED"
 LIVE_STATUSES = (ACTIVE, PAID)
