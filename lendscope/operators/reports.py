@@ -230,15 +230,19 @@ def partner_payload(
 
 
 def conversation_context(
+    conversations: DataFrame,
     digests: DataFrame,
-    snapshot: DataFrame,
+    kpis: DataFrame,
     checklist: DataFrame,
     context_top: DataFrame,
     messages: DataFrame,
-    links: DataFrame,
 ) -> DataFrame:
-    """Chat context per conversation: its partner's digest, ICP checklist,
-    KPIs and five top-performer lines, with the conversation's latest messages."""
+    """What a reply in each conversation can rest on: the last digest that the
+    partner got, the KPIs of that week, the ideal profile, five top-performer
+    lines and the conversation's latest messages.
+
+    ``conversations`` has the week of that digest, null where there was none yet;
+    ``kpis`` has one row per partner and week."""
     lines = context_top.select(
         "partner_id",
         "context_rank",
@@ -256,8 +260,9 @@ def conversation_context(
             "top_lines"
         )
     )
-    kpis = snapshot.select(
+    figures = kpis.select(
         "partner_id",
+        F.col("report_date").alias("report_week"),
         F.struct(
             "revenue_share", "approval_rate_pct", "active_merchants", "weekly_gross_sales", "weekly_consistency_pct"
         ).alias("kpis"),
@@ -265,70 +270,51 @@ def conversation_context(
     history = messages.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("messages")
     )
-    per_partner = (
-        digests.select("partner_id", "report_date", "digest")
-        .join(kpis, "partner_id")
+    week = ["partner_id", "report_week"]
+    return (
+        conversations.join(digests.select(*week, "digest"), week, "left")
+        .join(figures, week, "left")
         .join(checklist, "partner_id", "left")
         .join(lines, "partner_id", "left")
-    )
-    return links.select("conv_id", "partner_id").join(per_partner, "partner_id").join(history, "conv_id", "left").select(
-        "conv_id",
-        "partner_id",
-        "report_date",
-        "digest",
-        "icp_checklist",
-        "kpis",
-        F.coalesce("top_lines", F.array()).alias("top_lines"),
-        F.coalesce("messages", F.array()).alias("messages"),
+        .join(history, "conv_id", "left")
+        .select(
+            "conv_id", "partner_id", "last_message_at", "report_week", "digest", "icp_checklist", "kpis",
+            F.coalesce("top_lines", F.array()).alias("top_lines"),
+            F.coalesce("messages", F.array()).alias("messages"),
+        )
     )
 
 
 def experiment_lift(
-    assignments: DataFrame,
-    applications: DataFrame,
-    financings: DataFrame,
-    as_of: dt.date,
-    weeks: int = 8,
+    assignments: DataFrame, applications: DataFrame, financings: DataFrame, as_of: dt.date, weeks: int = 8
 ) -> DataFrame:
-    """Approval-rate and revenue-share growth of a treatment and a control
-    partner group over the last ``weeks`` weeks: per metric, each group's
-    first half of the weeks against its second half, and the treatment's
-    growth minus the control's as the lift.  ``assignments`` has
-    ``(partner_id, group)`` with group ``treatment`` or ``control``."""
-    start = as_of - dt.timedelta(days=7 * weeks - 1)
-    half = as_of - dt.timedelta(days=7 * (weeks // 2) - 1)
-
-    def period(c: str) -> Column:
-        return F.when(F.col(c) >= F.lit(half), F.lit("recent")).otherwise(F.lit("baseline"))
-
-    groups = F.broadcast(assignments.select("partner_id", "group"))
-    apps = (
-        applications.filter(F.col("applied_at").between(F.lit(start), F.lit(as_of)))
-        .join(groups, "partner_id")
-        .groupBy("group", period("applied_at").alias("period"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") == "APPROVED").alias("_ok"))
-        .select(
-            "group", "period", F.lit("approval_rate_pct").alias("metric"),
-            F.try_divide(F.col("_ok") * 100.0, F.col("_n")).alias("value"),
-        )
-    )
-    revenue = (
-        financings.filter(F.col("disbursement_date").between(F.lit(start), F.lit(as_of)))
-        .join(groups, "partner_id")
-        .groupBy("group", period("disbursement_date").alias("period"))
-        .agg(F.sum("partner_revenue_share").cast("double").alias("value"))
-        .select("group", "period", F.lit("revenue_share").alias("metric"), "value")
-    )
-    long = apps.unionByName(revenue)
-    wide = long.groupBy("group", "metric").pivot("period", ["baseline", "recent"]).agg(F.first("value"))
-    wide = wide.withColumn(
-        "growth_pct", F.round(F.try_divide(F.col("recent") - F.col("baseline"), F.col("baseline")) * 100, 1)
-    )
-    by_group = wide.groupBy("metric").pivot("group", ["treatment", "control"]).agg(
-        F.first("baseline").alias("baseline"),
-        F.first("recent").alias("recent"),
-        F.first("growth_pct").alias("growth_pct"),
-    )
-    return by_group.withColumn(
-        "lift_pct", F.round(F.col("treatment_growth_pct") - F.col("control_growth_pct"), 1)
+    """What the weekly digest changes: growth of approval rate and revenue share
+    in the partners that get it (``treatment``) against those that don't (``control``).
+
+    Each partner's ``weeks`` weeks count from its own start date and are held against
+    as many weeks before.  A partner whose weeks aren't over by ``as_of`` is left out.
+    Growth is null where there was nothing before."""
+    days = 7 * weeks
+    over = F.date_add("start_date", days - 1) <= F.lit(as_of)
+    groups = F.broadcast(assignments.filter(over).select("partner_id", "test_group", "start_date"))
+
+    def during(rows: DataFrame, day: str, *values: Column) -> DataFrame:
+        since = F.datediff(day, "start_date")
+        joined = rows.join(groups, "partner_id").filter((since >= -days) & (since < days))
+        return joined.groupBy("test_group", (since >= 0).alias("during")).agg(*values)
+
+    rate = F.try_divide(F.count_if(F.col("status") == "APPROVED") * 100.0, F.count(F.lit(1)))
+    values = during(applications, "applied_at", F.lit("approval_rate_pct").alias("metric"), rate.alias("value")).unionByName(
+        during(financings, "disbursement_date", F.lit("revenue_share").alias("metric"), F.sum("partner_revenue_share").cast("double").alias("value"))
     )
+
+    def of(group: str, later: bool) -> Column:
+        return F.max(F.when((F.col("test_group") == group) & (F.col("during") == F.lit(later)), F.col("value")))
+
+    names = {f"{g}_{p}": of(g, later) for g in ("treatment", "control") for p, later in (("before", False), ("during", True))}
+    out = values.groupBy("metric").agg(*(v.alias(k) for k, v in names.items()))
+    for g in ("treatment", "control"):
+        before = F.col(f"{g}_before")
+        growth = F.try_divide(F.col(f"{g}_during") - before, before) * 100
+        out = out.withColumn(f"{g}_growth_pct", F.round(growth, 1))
+    return out.withColumn("lift_pct", F.round(F.col("treatment_growth_pct") - F.col("control_growth_pct"), 1))

@@ -31,11 +31,14 @@ class Book:
         as_of=None,
         policy: Policy = DEFAULT_POLICY,
         partner_ids=None,
+        portfolio_path: str | None = None,
     ):
         self.spark = spark
         self.t = Tables(spark, tables_dir, tuple(partner_ids) if partner_ids is not None else None)
         self.as_of: dt.date = as_date(as_of)
         self.policy = policy
+        if portfolio_path:
+            self.use_portfolio(portfolio_path)
 
     def keep_portfolio(self) -> str:
         """Write the portfolio to a snapshot and read it from there; returns its path."""

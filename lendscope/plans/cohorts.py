@@ -1,4 +1,4 @@
-"""ICP and lead jobs."""
+"""ICP and lead jobs.  With ``portfolio_path``, the cohort jobs read a kept portfolio instead of the sales feed."""
 
 from __future__ import annotations
 
@@ -20,9 +20,11 @@ from lendscope.sources.snapshots import read_snapshot, write_snapshot
 log = logging.getLogger(__name__)
 
 
-def icp_cohort(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def icp_cohort(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Loans that define each partner's ideal customer profile."""
-    b = Book(spark, tables_dir, as_of, policy)
+    b = Book(spark, tables_dir, as_of, policy, portfolio_path=portfolio_path)
     return c.icp_cohort(b.portfolio, policy).select(
         "partner_id", "cohort_rank", "financing_id", "merchant_id", "repayment_pace", "sales_uplift_pct", "is_fallback"
     )
@@ -32,14 +34,18 @@ def _profiles(b: Book) -> DataFrame:
     return c.cohort_profiles(c.icp_cohort(b.portfolio, b.policy), b.t.merchants, b.as_of, b.policy)
 
 
-def icp_profile(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def icp_profile(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Statistics of eight pre-credit features over each partner's ICP cohort."""
-    return c.icp_profile(_profiles(Book(spark, tables_dir, as_of, policy)))
+    return c.icp_profile(_profiles(Book(spark, tables_dir, as_of, policy, portfolio_path=portfolio_path)))
 
 
-def icp_category_shares(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def icp_category_shares(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Segment and country mix of each partner's ICP cohort."""
-    return c.icp_category_shares(_profiles(Book(spark, tables_dir, as_of, policy)))
+    return c.icp_category_shares(_profiles(Book(spark, tables_dir, as_of, policy, portfolio_path=portfolio_path)))
 
 
 def lead_scores(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -53,9 +53,11 @@ def _digests(b: Book) -> DataFrame:
     )
 
 
-def report_input(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def report_input(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Nested per-partner input of the weekly report."""
-    b = _book(spark, tables_dir, as_of, policy)
+    b = _book(spark, tables_dir, as_of, policy, portfolio_path)
     view = pf.report_merchant_view(b.portfolio, b.t.merchants, b.t.financings)
     best = view.filter(F.col("pace_rank") <= policy.report_rows)
     return r.report_input(_snapshot(b), _originations(b), best, b.as_of, policy)
@@ -78,9 +80,11 @@ def weekly_digest(
     return _digests(_book(spark, tables_dir, as_of, policy, portfolio_path))
 
 
-def delivery_outbox(spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def delivery_outbox(
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
+) -> DataFrame:
     """Digest chunks addressed to each partner's contact; nothing is sent."""
-    b = _book(spark, tables_dir, as_of, policy)
+    b = _book(spark, tables_dir, as_of, policy, portfolio_path)
     return r.delivery_outbox(_digests(b), b.t.partners, policy)
 
 
@@ -107,33 +111,28 @@ def partner_payload(
 
 
 def conversation_context(
-    spark: SparkSession,
-    tables_dir: str,
-    links: DataFrame,
-    as_of=None,
-    policy: Policy = DEFAULT_POLICY,
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, portfolio_path: str | None = None
 ) -> DataFrame:
-    """Chat context per conversation linked to a partner (``links`` holds
-    ``conv_id, partner_id``)."""
-    b = _book(spark, tables_dir, as_of, policy)
+    """Context for replying in each partner chat, from the last digest sent before its last message.
+    The ideal profile and the top performers are those of the report date."""
+    b = _book(spark, tables_dir, as_of, policy, portfolio_path)
+    messages, digests = msg.chat_messages(b.t.partner_chats), msg.sent_digests(b.t.deliveries)
+    chats = messages.groupBy("conv_id", "partner_id").agg(F.max("sent_at").alias("last_message_at"))
+    chats = msg.with_last_digest(chats, digests)
+    weeks = digests.select("partner_id", F.col("report_week").alias("report_date"))
     return r.conversation_context(
-        _digests(b),
-        _snapshot(b),
+        chats,
+        digests,
+        k.kpis_at(weeks, b.t.financings, b.t.credit_applications, b.t.daily_sales, policy),
         r.icp_checklist(_profile(b)),
         pf.context_top_performers(b.portfolio, policy),
-        msg.recent_messages(b.t.conversations, policy.recent_messages),
-        links,
+        msg.recent_messages(messages, policy.recent_messages),
     )
 
 
 def experiment_lift(
-    spark: SparkSession,
-    tables_dir: str,
-    assignments: DataFrame,
-    as_of=None,
-    weeks: int = 8,
-    policy: Policy = DEFAULT_POLICY,
+    spark: SparkSession, tables_dir: str, as_of=None, policy: Policy = DEFAULT_POLICY, weeks: int = 8
 ) -> DataFrame:
-    """Treatment against control growth of approval rate and revenue share."""
+    """Growth of approval rate and revenue share with the weekly digest against without."""
     b = Book(spark, tables_dir, as_of, policy)
-    return r.experiment_lift(assignments, b.t.credit_applications, b.t.financings, b.as_of, weeks)
+    return r.experiment_lift(b.t.experiment_assignments, b.t.credit_applications, b.t.financings, b.as_of, weeks)

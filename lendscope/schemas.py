@@ -238,6 +238,22 @@ CONVERSATIONS = _schema(
     ("text", S, True),
 )
 
+EXPERIMENT_ASSIGNMENTS = _schema(
+    ("partner_id", L, False),
+    ("test_group", S, False),
+    ("start_date", DATE, False),
+)
+
+PARTNER_CHATS = _schema(
+    ("message_id", L, False),
+    ("conv_id", L, False),
+    ("partner_id", L, False),
+    ("turn", I, False),
+    ("role", S, False),
+    ("text", S, True),
+    ("sent_at", TS, False),
+)
+
 DOCUMENTS = _schema(
     ("doc_id", L, False),
     ("text", S, True),
@@ -261,6 +277,8 @@ TABLES: dict[str, StructType] = {
     "deliveries": DELIVERIES,
     "conversations": CONVERSATIONS,
     "documents": DOCUMENTS,
+    "experiment_assignments": EXPERIMENT_ASSIGNMENTS,
+    "partner_chats": PARTNER_CHATS,
 }
 
 # Keys the operational schema declares unique.
