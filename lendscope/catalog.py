@@ -6,12 +6,12 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from lendscope.plans import closes, cohorts, history, kpis, ledger, messaging, portfolio, quality, reports, signals
+from lendscope.plans import closes, cohorts, history, kpis, ledger, messaging, portfolio, quality, reports, signals, statements
 from lendscope.streaming import balances
 from lendscope.streaming import closes as streamed_closes
 from lendscope.streaming import jobs as streams
 
-_MODULES = (portfolio, kpis, cohorts, signals, quality, ledger, messaging, reports, streams, closes, streamed_closes, balances, history)
+_MODULES = (portfolio, kpis, cohorts, signals, quality, ledger, messaging, reports, streams, closes, streamed_closes, balances, history, statements)
 
 
 def jobs() -> dict[str, Callable]:

@@ -327,9 +327,8 @@ def kpis_at(
     """Snapshot KPIs for many ``(partner_id, report_date)`` pairs in one pass.
 
     Applications are pre-aggregated per partner and day before the range
-    condition ``applied_at <= report_date``; each first-arrival sales row is
-    offered to the eight report dates whose week holds it and kept by an
-    equi-join on (partner, report date).
+    condition ``applied_at <= report_date``; each first-arrival sales row goes to
+    those of its partner's report dates whose week holds it.
     """
     from lendscope.operators.sales import first_arrival
 
@@ -355,9 +354,9 @@ def kpis_at(
         (F.col("sale_date") >= F.date_sub(lo, policy.week_days)) & (F.col("sale_date") <= hi)
     )
     rows = week_rows(first_arrival(window), financings).select("partner_id", "merchant_id", "sale_date", "gross_sales")
-    rows = rows.withColumn(
-        "report_date", F.explode(F.sequence(F.col("sale_date"), F.date_add(F.col("sale_date"), policy.week_days)))
-    ).join(keys, ["partner_id", "report_date"], "left_semi")
+    dates = keys.groupBy("partner_id").agg(F.collect_set("report_date").alias("_dates"))
+    sees = F.filter("_dates", lambda d: d.between(F.col("sale_date"), F.date_add("sale_date", policy.week_days)))
+    rows = rows.join(dates, "partner_id").withColumn("report_date", F.explode(sees)).drop("_dates")
     per_m = _merchant_week(rows, ["partner_id", "report_date"])
     wk = per_m.groupBy("partner_id", "report_date").agg(
         F.sum("_sales").cast(MONEY).alias("weekly_gross_sales"),

@@ -92,6 +92,15 @@ class Policy:
 
     # History jobs.
     history_weeks: int = 52
+    scorecard_months: int = 12
+
+    # Goals of the programme, in percent; lifts are against the value half a year before.
+    goal_months_back: int = 6
+    goal_approval_lift: float = 15.0
+    goal_revenue_lift: float = 20.0
+    goal_read_above: float = 80.0
+    goal_reply_above: float = 30.0
+    goal_wrong_below: float = 1.0
 
     # Profile defaults for missing values, used by the report view and the
     # portfolio import.
