@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
@@ -32,6 +32,7 @@ from lendscope.llm.words import blocks, joined_hashes, lower_words, shingle_hash
 GROUPS = 128  # random texts of up to about a hundred times as many n-grams fail the bound
 LEAF = 32  # points below a node of the tree
 CELLS = 1 << 20  # of each of the two sketches that tell common n-grams and words from rare ones
+BITS = 1 << 26  # of the sketches that tell which rows a join can need
 MEETING = 2000  # texts of one key or cluster that a task compares; larger ones are split
 BLOCK_CHARS = 2_000_000
 
@@ -100,7 +101,11 @@ def _points(shingles: np.ndarray) -> np.ndarray:
 
 def _commonness(docs: DataFrame, words: int) -> np.ndarray:
     """Four times the binary logarithm of what falls in each cell in all texts: ``CELLS`` cells of n-grams, then as many of words."""
-    parts = 16
+    parts = 256
+
+    def packed(counts: np.ndarray) -> tuple[int, bytes]:
+        bytes_each = next(k for k in (1, 2, 4, 8) if int(counts.max()) < 1 << 8 * k)
+        return bytes_each, counts.astype(f"u{bytes_each}").tobytes()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, CELLS), np.int64)
@@ -108,19 +113,42 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
             texts = [word_hashes(lower_words(t)) for t in block["text"]]
             for row, found in zip(total, ([joined_hashes(h, words) for h in texts], texts)):
                 row += np.bincount((np.concatenate(found) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        yield pd.DataFrame({"part": range(parts), "counts": [x.tobytes() for x in np.split(total.ravel(), parts)]})
+        rows = [(part, *packed(x)) for part, x in enumerate(np.split(total.ravel(), parts))]
+        yield pd.DataFrame(rows, columns=["part", "bytes_each", "counts"])
 
     def add(rows):
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
-        return pd.DataFrame({"part": rows["part"][:1], "counts": [total.tobytes()]})
+        total = np.zeros(2 * CELLS // parts, np.int64)
+        for bytes_each, counts in zip(rows["bytes_each"], rows["counts"]):
+            total += np.frombuffer(counts, f"u{bytes_each}").astype(np.int64)
+        return pd.DataFrame({"part": rows["part"][:1], "bytes_each": [8], "counts": [total.tobytes()]})
 
-    schema = "part int, counts binary"
+    schema = "part int, bytes_each int, counts binary"
     sketch = docs.select("text").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema)
     rows = sorted(sketch.collect())  # 2 x CELLS numbers in all
     counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64) if rows else np.zeros(2 * CELLS)
     return (4 * np.log2(counts + 1)).astype(np.uint8)
 
 
+class Members:
+    """Which of ``BITS`` places the rows of a table fall in.
+
+    It drops most rows that a join would drop, before they are shuffled.  Its
+    size is fixed: more rows make it less selective, never wrong.
+    """
+
+    def __init__(self, rows: DataFrame, place: Column):
+        at = place.bitwiseAND(F.lit(BITS - 1))
+        word = F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")
+        found = rows.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(word).toArrow()
+        bits = np.zeros(BITS // 64, np.int64)
+        bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+        self.sent = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def __call__(self, place: np.ndarray) -> np.ndarray:
+        at = place & (BITS - 1)
+        return (self.sent.value[at >> 6] >> (at & 63)) & 1 == 1
+
+
 def _ranks(found: np.ndarray, at: np.ndarray, hashes: np.ndarray, common: np.ndarray, words: int) -> np.ndarray:
     """Sortable numbers of a text's n-grams ``found`` at places ``at``, rarest first, the same in every text.
 
@@ -181,8 +209,17 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
         F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"),
     ).filter((F.col("size") > 2) | ((F.col("size") == 2) & (100 * F.col("low") >= percent * F.col("high"))))
     shared = groups.groupBy("size", "members", "low", "high").agg(F.min("key").alias("key")).select("key")
-    keys = keys.select("key", "node")
-    met = _meetings(stored(keys.join(stored(shared, "near-keys"), "key", "left_semi"), "near-met"), "key")
+    shared = stored(shared, "near-keys")
+    is_shared = Members(shared, F.col("key"))
+
+    def kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            sizes = frame["keys"].map(len).to_numpy()
+            found = pd.DataFrame({"key": np.concatenate([*frame["keys"], np.zeros(0, np.int64)]), "node": np.repeat(frame["node"].to_numpy(), sizes)})
+            yield found[is_shared(found["key"].to_numpy())]
+
+    keys = nodes.select("node", "keys").mapInPandas(kept, "key long, node long")
+    met = _meetings(stored(keys.join(shared, "key", "left_semi"), "near-met"), "key")
     rows = met.join(nodes.select("node", F.col("n_shingles").alias("n"), "point"), "node")
     rows = rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting")
 
@@ -244,6 +281,19 @@ def _verified(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return _meetings(texts, "cluster").groupBy("cluster", "meeting").applyInPandas(verify, "a long, b long")
 
 
+def _with_id_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents of ``wanted``, and a few others, without a shuffle of all texts."""
+    place = F.xxhash64("doc_id")
+    is_wanted = Members(wanted, place)
+
+    def kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.loc[is_wanted(frame["place"].to_numpy()), ["doc_id", "text"]]
+
+    rows = docs.filter("doc_id IS NOT NULL").select("doc_id", "text", place.alias("place"))
+    return rows.mapInPandas(kept, "doc_id long, text string")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id linked to the text in any number of steps.
 
@@ -260,7 +310,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = nodes.select("node", "first_id")
     clusters = components(_candidates(nodes, percent)).select("node", F.col("component").alias("cluster"))
     wanted = stored(clusters.join(first, "node").withColumnRenamed("first_id", "doc_id"), "near-clusters")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["node"])
+    texts = _with_id_in(docs, wanted).join(wanted, "doc_id").dropDuplicates(["node"])
     groups = components(_verified(stored(texts, "near-texts"), words, percent))
     least = first.join(groups, "node").groupBy("component").agg(F.min("first_id").alias("least_id"))
     joined = groups.join(least, "component").select("node", "least_id")
