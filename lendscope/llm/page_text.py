@@ -14,7 +14,8 @@ from a copied text by being the smaller part of the page.
 
 An occurrence vector has one entry per page of a site, which may be a third of
 all pages.  It is never built: a hash of each page and the token's occurrences on
-it, all joined by exclusive or, tells vectors apart and adds up in any order.
+it, joined by exclusive or and by a sum, tells vectors apart and adds up in any
+order; the sum also counts pages that come several times.
 """
 
 from __future__ import annotations
@@ -162,14 +163,15 @@ def templates(pages: DataFrame) -> DataFrame:
     tokens = stored(
         pages.select("page", "site", "html").mapInPandas(count, "page long, site string, token long, kind int, n int"), "page-tokens"
     )
+    entry = F.xxhash64("page", "n")
     often = tokens.groupBy("site", "token", "kind").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(entry).alias("vector"), F.sum(F.shiftright(entry, 31)).alias("total")
     ).filter(F.col("pages") >= LEAST_PAGES)
     often = stored(often, "page-often")
-    classes = often.groupBy("site", "pages", "vector").agg(
+    classes = often.groupBy("site", "pages", "vector", "total").agg(
         F.count(F.lit(1)).alias("tokens"), (F.min("kind") == _FRAME).alias("is_framed")
     ).filter(F.col("tokens") >= LEAST_TOKENS)
-    of_template = often.filter(F.col("kind") >= _TEXT).join(classes, ["site", "pages", "vector"])
+    of_template = often.filter(F.col("kind") >= _TEXT).join(classes, ["site", "pages", "vector", "total"])
     of_template = of_template.filter(F.col("is_framed") | (F.col("kind") == _TEXT)).select("site", "token", "is_framed")
     found = tokens.filter(F.col("kind") >= _TEXT).select("page", "site", "token").join(stored(of_template, "page-templates"), ["site", "token"])
     return found.groupBy("page").agg(
@@ -188,6 +190,8 @@ def slot_text(page: str, framed: set[int], others: set[int]) -> str:
         return "\n".join(text for _, text, main in rest if main) or "\n".join(text for _, text, main in found if main)
     own = [text for code, text, _ in rest if code not in others]
     is_copy = 2 * sum(map(len, own)) < sum(len(text) for _, text, _ in rest)
+    if not rest:  # a page that a site serves under several URLs is all template, and no template
+        return "\n".join(text for _, text, _ in found)
     return "\n".join([text for _, text, _ in rest] if is_copy else own)
 
 

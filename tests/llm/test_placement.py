@@ -178,3 +178,11 @@ def test_long_blanks_and_large_ids_beside_null(spark):
     got = packing.pack(docs, folder).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
     assert {r.doc_id for r in got} == {r[0] for r in rows} and sum(r.n for r in got) == sum(len(token_ids(r[1], folder)) + 1 for r in rows)
     assert exact_fit.pack_whole(docs, folder).select("doc_id").distinct().count() == 3
+
+
+def test_a_page_under_several_urls_keeps_its_text(spark):
+    # made-up page without an element for its main text
+    page = "<html><body><div class='menu'>Home</div><div><h2>One</h2><p>Two</p></div><div><p>Three</p></div></body></html>"
+    rows = [(i, f"http://site.example/?u={i}", page) for i in range(6)] + [(9, "http://site.example/?u=9", page)] * 2
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["One\nTwo\nThree"] * 8
