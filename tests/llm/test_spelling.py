@@ -44,10 +44,11 @@ def test_equals_all_pairs(spark, monkeypatch, group):
 
 
 def test_words_are_runs_of_letters(spark):
-    text = "Straße×straße don't-STOP ÉCOLE École école1 ecoléśx "
+    # U+015B is no letter here, and neither is an accent that stands as a character of its own
+    text = "Stra\u00dfe\u00d7stra\u00dfe don't-STOP \u00c9COLES \u00c9coles \u00e9cole1 ecole\u015bx ecoles\u0301x "
     docs = spark.createDataFrame([(text * 5,)], "text string")
     got = {r.word: r.n for r in spelling.spelling_variants(docs).collect()}
-    assert got == {"straße×straße": 5, "Écoles": 10}
+    assert got == {"stra\u00dfe\u00d7stra\u00dfe": 5, "\u00c9coles": 10, "ecoles": 5}
 
 
 def test_no_words(spark, no_documents):
