@@ -1,16 +1,6 @@
 """Column helpers: rounding, guarded arithmetic, dates, text and JSON."""
 
-from lendscope.functions.dates import days_before, utc_date, utc_day_start
-from lendscope.functions.numeric import dec, half_away, ratio, safe_div, to_money, to_rate
+from lendscope.functions.dates import utc_date, utc_day_start
+from lendscope.functions.numeric import dec, ratio
 
-__all__ = [
-    "days_before",
-    "dec",
-    "half_away",
-    "ratio",
-    "safe_div",
-    "to_money",
-    "to_rate",
-    "utc_date",
-    "utc_day_start",
-]
+__all__ = ["dec", "ratio", "utc_date", "utc_day_start"]

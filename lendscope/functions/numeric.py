@@ -12,27 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.schemas import MONEY, RATE
-
-
-def half_away(col: Column, places: int) -> Column:
-    """Round half away from zero and return a double."""
-    return F.round(col, places).cast("double")
-
-
-def to_money(col: Column) -> Column:
-    """Round to cents, half away from zero, as decimal(18,2)."""
-    return F.round(col, 2).cast(MONEY)
-
-
-def to_rate(col: Column) -> Column:
-    return col.cast(RATE)
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """``num / den``, NULL when the denominator is NULL or zero."""
-    return F.try_divide(num, F.nullif(den, F.lit(0)))
-
 
 def dec(value) -> Column:
     """A decimal literal from its text, so no binary rounding creeps in."""

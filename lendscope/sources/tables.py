@@ -55,13 +55,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return with_defaults(spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name)), name)
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_path(table_path(tables_dir, name)))
-
-
 def partner_scope(df: DataFrame, partner_ids) -> DataFrame:
     """Rows of the given partners only; unknown ids simply match nothing.
     Applied right after a scan, the filter is pushed into the Parquet reader."""
