@@ -14,7 +14,12 @@ def components(edges: DataFrame) -> DataFrame:
     Each round a node takes the smallest label among its neighbours and then
     that label's own label, so labels travel twice as far every time.  All state
     is one label per node, stored between rounds.
+
+    The edges are stored first, as they come and once: a search that reads its
+    rows in another order may connect the same nodes by other edges, and both
+    directions of an edge must be there.
     """
+    edges = stored(edges.select("a", "b"), "component-pairs")
     ways = stored(edges.union(edges.select("b", "a")).distinct(), "component-edges")
     labels = stored(ways.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("component")), "component-labels")

@@ -221,7 +221,7 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     keys = nodes.select("node", "keys").mapInPandas(kept, "key long, node long")
     met = _meetings(stored(keys.join(shared, "key", "left_semi"), "near-met"), "key")
     rows = met.join(nodes.select("node", F.col("n_shingles").alias("n"), "point"), "node")
-    rows = rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting")
+    rows = rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting", "node")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left = None
@@ -234,7 +234,7 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
         if left is not None:
             yield _links(left, np.array([0]), percent)
 
-    return rows.select("key", "meeting", "node", "n", "point").mapInPandas(search, "a long, b long").distinct()
+    return rows.select("key", "meeting", "node", "n", "point").mapInPandas(search, "a long, b long")
 
 
 def _links(rows: pd.DataFrame, starts: np.ndarray, percent: int) -> pd.DataFrame:
@@ -262,6 +262,7 @@ def _verified(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges between the similar sets of each cluster; takes ``cluster``, ``node`` and ``text``."""
 
     def verify(rows):
+        rows = rows.sort_values("node")  # the same edges in every run
         sets = [np.unique(shingle_hashes(lower_words(t), words)) for t in rows["text"]]
         sizes, nodes = np.array([len(s) for s in sets]), rows["node"].to_numpy()
         points = np.stack([_points(s) for s in sets])

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lendscope.llm import exact_dedup, line_chunks, near_duplicates
@@ -90,6 +91,18 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(41)} | {98: 98, 99: 98}
 
 
+def test_components_of_edges_that_change_when_read_again(spark):
+    def chained(frames):
+        for frame in frames:
+            for family in range(20):
+                nodes = 100 * family + np.random.default_rng().permutation(30)
+                yield pd.DataFrame({"a": nodes[:-1], "b": nodes[1:]})
+
+    edges = spark.range(1, numPartitions=1).mapInPandas(chained, "a long, b long")
+    got = {r.node: r.component for r in components(edges).collect()}
+    assert got == {100 * family + i: 100 * family for family in range(20) for i in range(30)}
+
+
 def test_repeated_passages_go_but_for_the_first(spark):
     long_line = " ".join(f"w{i}" for i in range(60))
     short_lines = [" ".join(f"s{k}x{i}" for i in range(15)) for k in range(12)]
