@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.llm.members import Members
 from lendscope.llm.tables import read_table, stored
 from lendscope.llm.words import blocks, mixed, utf8, word_hashes
 
@@ -55,14 +56,19 @@ def chunks(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes.view(np.int64), first, last - first + 1
 
 
-def _chunk_table(docs: DataFrame, with_content: bool) -> DataFrame:
+def _chunk_table(docs: DataFrame, wanted: Members | None = None) -> DataFrame:
+    """All chunks without their content, or with it those whose hash may be ``wanted``."""
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(frames, "text", BLOCK_CHARS):
             out = []
             for doc_id, text in zip(block["doc_id"], block["text"]):
                 lines = utf8(text).split(b"\n")
-                for code, start, n in zip(*(x.tolist() for x in chunks(lines))):
-                    out.append((code, doc_id, start, n, b"\n".join(lines[start : start + n]) if with_content else None))
+                found = chunks(lines)
+                if wanted is not None:
+                    found = [x[wanted(found[0])] for x in found]
+                for code, start, n in zip(*(x.tolist() for x in found)):
+                    out.append((code, doc_id, start, n, None if wanted is None else b"\n".join(lines[start : start + n])))
             yield pd.DataFrame(out, columns=["hash", "doc_id", "start", "lines", "content"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, _CHUNKS)
@@ -73,8 +79,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
     A chunk that overlaps the first of its equals is part of it and stays.
     """
-    hashes = _chunk_table(docs, False).groupBy("hash").count().filter("count > 1").select("hash")
-    suspects = _chunk_table(docs, True).join(stored(hashes, "chunk-hashes"), "hash", "left_semi")
+    hashes = stored(_chunk_table(docs).groupBy("hash").count().filter("count > 1").select("hash"), "chunk-hashes")
+    suspects = _chunk_table(docs, Members(hashes, F.col("hash"))).join(hashes, "hash", "left_semi")
     suspects = stored(suspects, "chunk-contents")
     place = F.struct("doc_id", "start")
     first = suspects.groupBy("hash", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))

@@ -22,17 +22,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
+from lendscope.llm.members import Members
 from lendscope.llm.tables import read_table, stored, with_row_keys
 from lendscope.llm.words import blocks, joined_hashes, lower_words, shingle_hashes, word_hashes
 
 GROUPS = 128  # random texts of up to about a hundred times as many n-grams fail the bound
 LEAF = 32  # points below a node of the tree
 CELLS = 1 << 20  # of each of the two sketches that tell common n-grams and words from rare ones
-BITS = 1 << 26  # of the sketches that tell which rows a join can need
 MEETING = 2000  # texts of one key or cluster that a task compares; larger ones are split
 BLOCK_CHARS = 2_000_000
 
@@ -129,26 +129,6 @@ def _commonness(docs: DataFrame, words: int) -> np.ndarray:
     return (4 * np.log2(counts + 1)).astype(np.uint8)
 
 
-class Members:
-    """Which of ``BITS`` places the rows of a table fall in.
-
-    It drops most rows that a join would drop, before they are shuffled.  Its
-    size is fixed: more rows make it less selective, never wrong.
-    """
-
-    def __init__(self, rows: DataFrame, place: Column):
-        at = place.bitwiseAND(F.lit(BITS - 1))
-        word = F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")
-        found = rows.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(word).toArrow()
-        bits = np.zeros(BITS // 64, np.int64)
-        bits[found["word"].to_numpy()] = found["bits"].to_numpy()
-        self.sent = rows.sparkSession.sparkContext.broadcast(bits)
-
-    def __call__(self, place: np.ndarray) -> np.ndarray:
-        at = place & (BITS - 1)
-        return (self.sent.value[at >> 6] >> (at & 63)) & 1 == 1
-
-
 def _ranks(found: np.ndarray, at: np.ndarray, hashes: np.ndarray, common: np.ndarray, words: int) -> np.ndarray:
     """Sortable numbers of a text's n-grams ``found`` at places ``at``, rarest first, the same in every text.
 
