@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.members import Members
 from lendscope.llm.tables import read_table, stored
-from lendscope.llm.words import blocks, mixed, utf8, word_hashes
+from lendscope.llm.words import blocks, mixed, utf8
 
 LONG_LINE = 25  # words of a line that may be removed by itself
 LEAST_WORDS = 20  # of several lines that may be removed
@@ -51,7 +52,8 @@ def chunks(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(spans):
         return np.zeros(0, np.int64), spans, spans
     first, last = at[spans // n], at[spans % n]
-    summed = np.r_[np.uint64(0), np.cumsum(word_hashes(lines) * _powers(_STEP, len(lines) - 1), dtype=np.uint64)]
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
+    summed = np.r_[np.uint64(0), np.cumsum(codes * _powers(_STEP, len(lines) - 1), dtype=np.uint64)]
     hashes = mixed((summed[last + 1] - summed[first]) * _powers(_BACK, len(lines) - 1)[first])
     return hashes.view(np.int64), first, last - first + 1
 
