@@ -127,9 +127,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 out.append((doc_id, left, len(lines), int((~stays).sum()), [] if origin is None else origin))
             yield pd.DataFrame(out, columns=["doc_id", "text", "n_lines", "n_removed", "copied_from"])
 
-    return docs.select("doc_id", "text").join(stored(spans, "chunk-spans"), "doc_id", "left").mapInPandas(
+    spans = stored(spans, "chunk-spans")
+    has_spans = Members(spans, F.xxhash64("doc_id"))
+
+    @F.pandas_udf("boolean")
+    def may_change(place: pd.Series) -> pd.Series:
+        return pd.Series(has_spans(place.to_numpy()))
+
+    # only texts that may lose lines meet their spans in a shuffle
+    texts, changes = docs.select("doc_id", "text"), may_change(F.xxhash64("doc_id"))
+    changed = texts.filter(changes).join(spans, "doc_id", "left").mapInPandas(
         shorten, "doc_id long, text string, n_lines long, n_removed long, copied_from array<long>"
     )
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n")))
+    same = texts.filter(~changes).select(
+        F.col("doc_id").cast("long"), "text", F.coalesce(breaks + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.lit(0).cast("long").alias("n_removed"), F.array().cast("array<long>").alias("copied_from"),
+    )
+    return changed.unionByName(same)
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
