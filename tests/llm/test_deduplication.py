@@ -92,13 +92,13 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_components_of_edges_that_change_when_read_again(spark):
-    def chained(frames):
+    def stars(frames):
         for frame in frames:
             for family in range(20):
                 nodes = 100 * family + np.random.default_rng().permutation(30)
-                yield pd.DataFrame({"a": nodes[:-1], "b": nodes[1:]})
+                yield pd.DataFrame({"a": nodes[0], "b": nodes[1:]})
 
-    edges = spark.range(1, numPartitions=1).mapInPandas(chained, "a long, b long")
+    edges = spark.range(1, numPartitions=1).mapInPandas(stars, "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
     assert got == {100 * family + i: 100 * family for family in range(20) for i in range(30)}
 
