@@ -10,7 +10,9 @@ first meet by their rarest n-grams: of two texts that are similar enough, some
 n-gram is among the rarest of both.  Texts that meet are searched through a tree
 of their points; what passes the bound makes clusters, and each cluster's texts
 are brought together once, where a second tree proposes pairs and their sets
-decide.  Equal sets are one point throughout, and texts already known to be
+decide.  Counts of long texts are large and differ little between any two of
+them, so longer texts are counted in more groups, and pairs that a tree proposes
+must also share enough by these finer counts.  Equal sets are one point throughout, and texts already known to be
 connected are not compared again, so a large family of copies costs little
 more than its size.
 """
@@ -30,7 +32,8 @@ from lendscope.llm.members import Members
 from lendscope.llm.tables import read_table, stored, with_row_keys
 from lendscope.llm.words import blocks, joined_hashes, lower_words, shingle_hashes, word_hashes
 
-GROUPS = 128  # random texts of up to about a hundred times as many n-grams fail the bound
+GROUPS = 128  # coordinates in a tree
+PER_GROUP = 8  # n-grams in a group of the finer counts, at most on average; random texts then fail the bound
 LEAF = 32  # points below a node of the tree
 CELLS = 1 << 20  # of each of the two sketches that tell common n-grams and words from rare ones
 MEETING = 2000  # texts of one key or cluster that a task compares; larger ones are split
@@ -95,8 +98,32 @@ def linked(points: np.ndarray, sizes: np.ndarray, percent: int, similar=None) ->
     return edges
 
 
-def _points(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(20)) % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32)
+def _counts(shingles: np.ndarray) -> np.ndarray:
+    """The n-grams in each group: ``GROUPS`` groups, doubled until few enough n-grams fall in one."""
+    groups = GROUPS
+    while len(shingles) > PER_GROUP * groups:
+        groups *= 2
+    return np.bincount((shingles >> np.uint64(20)) % np.uint64(groups), minlength=groups).astype(np.int32)
+
+
+def _merged(counts: np.ndarray, groups: int) -> np.ndarray:
+    """``counts`` in fewer groups."""
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(axis=0, dtype=np.int32)
+
+
+def _may_be_similar(counts: list[np.ndarray], sizes: np.ndarray, percent: int):
+    """Which of the texts ``js`` share enough with text ``i`` by their finest common counts."""
+
+    def check(i: int, js: np.ndarray) -> np.ndarray:
+        if len(counts[i]) == GROUPS:
+            return np.ones(len(js), bool)  # the tree has compared these counts
+        shared = np.zeros(len(js), np.int64)
+        for at, j in enumerate(js):
+            groups = min(len(counts[i]), len(counts[j]))
+            shared[at] = np.minimum(_merged(counts[i], groups), _merged(counts[j], groups)).sum()
+        return shared >= least_overlap(sizes[i], sizes[js], percent)
+
+    return check
 
 
 def _commonness(docs: DataFrame, words: int) -> np.ndarray:
@@ -157,7 +184,7 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 keys = np.partition(rank, first - 1)[:first] if n else rank
                 node = np.int64(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
-                out.append((doc_id, node, n, _points(found).tobytes(), keys.astype(np.int64)))
+                out.append((doc_id, node, n, _counts(found).tobytes(), keys.astype(np.int64)))
             yield pd.DataFrame(out, columns=["doc_id", "node", "n_shingles", "point", "keys"])
 
     return stored(docs.select("doc_id", "text").mapInPandas(describe, _SETS), "near-sets")
@@ -221,11 +248,15 @@ def _links(rows: pd.DataFrame, starts: np.ndarray, percent: int) -> pd.DataFrame
     """Candidate edges of groups of rows that start at ``starts``."""
     if not len(rows):
         return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-    points = np.frombuffer(b"".join(rows["point"]), np.int32).reshape(-1, GROUPS)
+    counts = [np.frombuffer(p, np.int32) for p in rows["point"]]
+    points = np.stack([_merged(c, GROUPS) for c in counts])
     sizes, nodes = rows["n"].to_numpy(), rows["node"].to_numpy()
+    similar = _may_be_similar(counts, sizes, percent)
     chained = np.minimum(points[1:], points[:-1]).sum(axis=1) >= least_overlap(sizes[1:], sizes[:-1], percent)
     chained = np.r_[False, chained]
     chained[starts] = False
+    for i in np.flatnonzero(chained & (sizes > PER_GROUP * GROUPS)):
+        chained[i] = similar(i, np.array([i - 1]))[0]
     broken = np.add.reduceat(~chained, starts) - 1  # neighbours in a group that fail the bound
     ends = np.r_[starts[1:], len(rows)]
     simple = np.repeat((broken == 0) | (ends - starts == 2), ends - starts)
@@ -233,7 +264,7 @@ def _links(rows: pd.DataFrame, starts: np.ndarray, percent: int) -> pd.DataFrame
     edges = [np.stack([nodes[at - 1], nodes[at]], axis=1)]
     for a, b in zip(starts, ends):
         if not simple[a]:
-            found = linked(points[a:b], sizes[a:b], percent)
+            found = linked(points[a:b], sizes[a:b], percent, _may_be_similar(counts[a:b], sizes[a:b], percent))
             edges.append(nodes[a:b][np.array(found, int).reshape(-1, 2)])
     return pd.DataFrame(np.concatenate(edges), columns=["a", "b"])
 
@@ -245,16 +276,22 @@ def _verified(texts: DataFrame, words: int, percent: int) -> DataFrame:
         rows = rows.sort_values("node")  # the same edges in every run
         sets = [np.unique(shingle_hashes(lower_words(t), words)) for t in rows["text"]]
         sizes, nodes = np.array([len(s) for s in sets]), rows["node"].to_numpy()
-        points = np.stack([_points(s) for s in sets])
+        counts = [_counts(s) for s in sets]
+        points = np.stack([_merged(c, GROUPS) for c in counts])
+        may_be_similar = _may_be_similar(counts, sizes, percent)
         names = np.unique(np.concatenate(sets), return_inverse=True)[1]
         members = np.split(names, np.cumsum(sizes)[:-1])
         in_set = np.zeros(names.max() + 1, np.int32)
 
         def similar(i, js):
-            in_set[members[i]] = 1
-            both = np.add.reduceat(in_set[np.concatenate([members[j] for j in js])], np.cumsum(sizes[js]) - sizes[js])
-            in_set[members[i]] = 0
-            return 100 * both >= percent * (sizes[i] + sizes[js] - both)
+            passed = may_be_similar(i, js)
+            if passed.any():
+                js = js[passed]
+                in_set[members[i]] = 1
+                both = np.add.reduceat(in_set[np.concatenate([members[j] for j in js])], np.cumsum(sizes[js]) - sizes[js])
+                in_set[members[i]] = 0
+                passed[passed] = 100 * both >= percent * (sizes[i] + sizes[js] - both)
+            return passed
 
         found = linked(points, sizes, percent, similar)
         return pd.DataFrame(nodes[np.array(found, int).reshape(-1, 2)], columns=["a", "b"])

@@ -85,6 +85,17 @@ def test_tree_misses_no_point():
         assert sorted(tree.search(point, size)) == np.flatnonzero(passes).tolist()
 
 
+def test_long_unrelated_texts_are_no_candidates(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 8150))) for _ in range(6)]  # made-up words
+    texts.append(texts[0] + " " + " ".join(map(str, range(300))))  # a near copy, counted in more groups
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = near_duplicates._sets(docs, 5, 80).toPandas().sort_values("doc_id").rename(columns={"n_shingles": "n"})
+    edges = near_duplicates._links(sets, np.array([0]), 80)
+    ids = dict(zip(sets["node"], sets["doc_id"]))
+    assert [{ids[a], ids[b]} for a, b in edges.itertuples(index=False)] == [{0, 6}]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(99, 98)], "a long, b long"))
     got = {r.node: r.component for r in components(edges).collect()}
