@@ -39,7 +39,7 @@ def updated_loans(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     counted = {day: row for day, *row in zip(*state.get)} if state.exists else {}
     changed = set()
     for frame in frames:
-        for day, *row in frame[["day", "id", "financing_id", "cents", "due"]].itertuples(index=False, name=None):
+        for day, *row in zip(*(frame[c].tolist() for c in ("day", "id", "financing_id", "cents", "due"))):
             held = counted.get(day)
             if held is None or row[0] < held[0]:
                 counted[day] = row
@@ -52,8 +52,8 @@ def updated_loans(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
             total[0], total[1] = total[0] + cents, total[1] + 1
             if total[2] is None and total[0] >= due:
                 total[2] = day
-    out = pd.DataFrame([(loan, *total) for loan, total in sums.items()], columns=["financing_id", "cents", "days", "paid_on"])
-    yield out.astype({"paid_on": "Int32"})
+    # as objects, since a merchant has few loans and column types would take longer than its sums
+    yield pd.DataFrame([(loan, *total) for loan, total in sums.items()], columns=["financing_id", "cents", "days", "paid_on"], dtype=object)
 
 
 def stream_balances(
