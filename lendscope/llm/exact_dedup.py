@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import read_table, stored, with_row_keys
+from lendscope.llm.members import set_apart
+from lendscope.llm.tables import read_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HEAD_CHARS = 64
@@ -27,22 +28,20 @@ def digest(text: Column) -> Column:
     return F.sha2(ascii_lower(text), 256)
 
 
-def _with_company(docs: DataFrame, text_col: str, **keys: str) -> DataFrame:
-    """``keys`` and ``text_sha256`` of the rows that share length and first characters with others."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    head = F.xxhash64(ascii_lower(F.substring(text, 1, HEAD_CHARS)))
-    rows = docs.select(
-        *(F.col(c).alias(k) for k, c in keys.items()), F.octet_length(text).alias("_bytes"), head.alias("_head"), text.alias("_text")
-    )
+def _size_and_head(text: Column) -> tuple[Column, Column]:
+    text = F.coalesce(text, F.lit(""))
+    return F.octet_length(text).alias("_bytes"), F.xxhash64(ascii_lower(F.substring(text, 1, HEAD_CHARS))).alias("_head")
+
+
+def _shared_heads(rows: DataFrame) -> DataFrame:
+    """The ``_bytes`` and ``_head`` that several rows have."""
     shared = F.col("count") > 1
     lengths = stored(rows.groupBy("_bytes").count().filter(shared).select("_bytes"), "copy-lengths")
-    heads = stored(
+    return stored(
         rows.select("_bytes", "_head").join(lengths, "_bytes", "left_semi")
         .groupBy("_bytes", "_head").count().filter(shared).select("_bytes", "_head"),
         "copy-heads",
     )
-    full = rows.join(heads, ["_bytes", "_head"], "left_semi")
-    return full.select(*keys, digest(F.col("_text")).alias("text_sha256"))
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -53,7 +52,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     empty ones; an empty table gives no groups.  Rows repeated under one id
     each count in ``group_size``.
     """
-    full = _with_company(docs, text_col, _id=id_col)
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).alias("_id"), *_size_and_head(text), text.alias("_text"))
+    full = rows.join(_shared_heads(rows), ["_bytes", "_head"], "left_semi").select("_id", digest(F.col("_text")).alias("text_sha256"))
     groups = full.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return stored(groups.filter(F.col("group_size") > 1), "copy-groups")
 
@@ -61,13 +62,16 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one of the largest id, columns as they came.
 
-    Of rows that repeat this id too, any one stays.
+    Of rows that repeat this id too, any one stays.  Only texts that may have a
+    copy are shuffled, one of each from every task.
     """
-    rows = with_row_keys(docs, "copy-rows")
-    hashed = stored(_with_company(rows, text_col, _row="_row", _id=id_col), "copy-hashes")
-    kept = hashed.groupBy("text_sha256").agg(F.max(F.struct("_id", "_row"))["_row"].alias("_row"))
-    dropped = hashed.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    size_and_head = _size_and_head(F.col(text_col))
+    heads = _shared_heads(docs.select(*size_and_head)).select(F.xxhash64("_bytes", "_head"))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    alone, others = set_apart(rows, F.xxhash64(*size_and_head), heads)
+    last = F.max_by(F.struct(*docs.columns), F.struct(id_col, "_row")).alias("_last")
+    kept = others.groupBy(digest(F.col(text_col)).alias("_sha256")).agg(last).select("_last.*")
+    return alone.select(*docs.columns).unionByName(kept)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

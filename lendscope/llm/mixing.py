@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import numbered, read_table, stored, with_row_keys
+from lendscope.llm.tables import numbered, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 1000  # documents that meet in one group
@@ -134,9 +134,11 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_to_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix by words takes it, columns as they came.
 
-    Rows of one id, or of none, are documents of their own."""
-    rows = with_row_keys(docs, "mix-rows")
-    own_id = F.xxhash64("doc_id", "text").alias("doc_id")
-    copies = mix(rows.select("_row", own_id, "source", word_count().alias("size")), also=("_row",)).filter("copies > 0")
-    copies = copies.select("_row", F.explode(F.expr("sequence(1, copies)")).alias("_copy"))
-    return rows.join(copies, "_row").select(*docs.columns)
+    Rows of one id, or of none, are documents of their own.  Equal ones share what the mix takes of them evenly."""
+    content = F.xxhash64("doc_id", "text", "source").alias("_content")
+    sizes = docs.select(content, F.xxhash64("doc_id", "text").alias("doc_id"), "source", word_count().alias("size"))
+    taken = mix(sizes, also=("_content",)).groupBy("_content").agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+    rows = docs.withColumn("_content", content).join(taken.filter("_copies > 0"), "_content")
+    rows = rows.withColumn("_turn", F.row_number().over(Window.partitionBy("_content").orderBy("_content")))
+    times = F.expr("_copies div _rows + CAST(_turn <= _copies % _rows AS INT)")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select(*docs.columns)

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
-from lendscope.llm.members import Members
-from lendscope.llm.tables import read_table, stored, with_row_keys
+from lendscope.llm.members import Members, set_apart
+from lendscope.llm.tables import read_table, stored
 from lendscope.llm.words import blocks, joined_hashes, lower_words, shingle_hashes, word_hashes
 
 GROUPS = 128  # coordinates in a tree
@@ -342,13 +342,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def first_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one text of each group of near duplicates, the one of the smallest id, columns as they came.
 
-    Rows without an id are texts like others, and stay where no row of their group has one."""
-    rows = with_row_keys(docs, "near-rows")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
-    ids = rows.select("_row", F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_id"))
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row").groupBy("component_id")
-    first = groups.agg(F.min(F.struct("_no_id", "_id", "_row"))["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    Rows without an id are texts like others, and stay where no row of their group has one.
+    A text is known by a 64-bit hash, and only texts that may be in a group are shuffled."""
+    text_key = F.xxhash64("text")
+    found = near_duplicates(docs.select(text_key.alias("doc_id"), "text"), words, percent).filter("n_shingles > 0")
+    members = found.groupBy(F.col("doc_id").alias("_text"), F.col("component_id").alias("_group")).count()
+    members = stored(members, "near-members")
+    shared = members.groupBy("_group").agg(F.sum("count").alias("rows")).filter("rows > 1")
+    groups = stored(members.join(shared, "_group", "left_semi").select("_text", "_group"), "near-groups")
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    alone, others = set_apart(rows, text_key, groups.select("_text"))
+    others = others.withColumn("_text", text_key).join(groups, "_text", "left")
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first")
+    kept = others.filter("_group IS NOT NULL").groupBy("_group").agg(first).select("_first.*")
+    return alone.unionByName(others.filter("_group IS NULL").select(*rows.columns)).select(*docs.columns).unionByName(kept)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

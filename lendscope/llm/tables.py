@@ -23,11 +23,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` stored with ``_row``, a number of its own for each row, also for repeated ones."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), purpose)
-
-
 def numbered(df: DataFrame, order: list[str | Column], purpose: str) -> tuple[DataFrame, int]:
     """``df`` with ``position``, each row's 0-based place in the whole order, and the row count.
 

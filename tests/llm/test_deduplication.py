@@ -1,14 +1,18 @@
 """Exact copies, near duplicates and repeated passages against brute force."""
 
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from lendscope.llm import exact_dedup, line_chunks, near_duplicates
+from lendscope.llm import exact_dedup, line_chunks, mixing, near_duplicates
 from lendscope.llm.components import components
+from lendscope.llm.members import set_apart
 from lendscope.llm.words import lower_words, utf8
+from lendscope.session import work_root
 
 
 def test_copy_groups(documents):
@@ -152,6 +156,40 @@ def test_empty_tables(no_documents):
     assert line_chunks.without_repeats(no_documents).count() == 0
 
 
+def test_filters_store_no_copy_of_the_texts(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.bytes(4000).hex(" "), "a") for i in range(300)]  # made-up words
+    rows += [(300 + i, rows[i][1], "a") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for keep in (exact_dedup.without_copies, mixing.repeated_to_mix):
+        before = _stored_bytes(spark)
+        keep(docs).write.format("noop").mode("overwrite").save()
+        assert _stored_bytes(spark) - before < 300 * 4000 / 10
+
+
+def _stored_bytes(spark):
+    root = Path(urlparse(work_root(spark)).path)
+    return sum(p.stat().st_size for p in root.rglob("*.parquet"))
+
+
+def test_groups_keep_one_whole_row(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(k, f"{text} {'x' * (k % 2)}", f"s{k}") for k in (3, 8, 5, 2)] + [(7, "", "e"), (7, "", "e"), (1, "alone", None), (None, text, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = near_duplicates.first_of_each(docs).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(2, f"{text} ", "s2"), (7, "", "e"), (7, "", "e"), (1, "alone", None)], key=str)
+    got = exact_dedup.without_copies(docs).collect()
+    assert sorted(r.source or "" for r in got) == ["", "e", "n", "s5", "s8"]
+
+
+def test_rows_set_apart_are_in_no_wanted_place(spark):
+    rows, wanted = spark.range(5000), spark.range(0, 5000, 50)
+    out, rest = set_apart(rows, F.xxhash64("id"), wanted.select(F.xxhash64("id")))
+    out, rest = ({r.id for r in part.collect()} for part in (out, rest))
+    assert not out & rest and out | rest == set(range(5000))
+    assert set(range(0, 5000, 50)) <= rest and len(rest) < 110
+
+
 def test_filters_keep_the_columns(documents):
     for keep in (exact_dedup.without_copies, near_duplicates.first_of_each):
         assert keep(documents).schema == documents.schema

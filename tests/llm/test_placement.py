@@ -48,6 +48,17 @@ def test_rows_of_one_id_or_none_are_mixed_alone(spark):
     assert sorted(mixing.repeated_to_mix(docs).collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def test_equal_rows_share_what_the_mix_takes(spark):
+    rows = [(1, "a b", "s", "x")] * 7 + [(2, "c d e", "t", "y")] * 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, extra string")
+    got = mixing.repeated_to_mix(docs).collect()
+    sizes = docs.select("doc_id", "source", mixing.word_count().alias("size"))
+    want = {r.doc_id: r.n for r in mixing.mix(sizes).groupBy("doc_id").agg(F.sum("copies").alias("n")).collect()}
+    assert abs(want[1] * 2 - 29 / 3) <= 2 and abs(want[2] * 3 - 58 / 3) <= 3
+    assert {i: sum(r.doc_id == i for r in got) for i in (1, 2)} == want
+    assert set(got) == set(docs.collect())
+
+
 def test_token_ids_equal_the_vocabulary_files():
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
